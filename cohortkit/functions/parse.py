@@ -74,7 +74,6 @@ def is_sentinel_variant(col: str | Column) -> Column:
 
 def fold_text(col: str | Column) -> Column:
     """Unicode-whitespace trim, collapse inner whitespace runs to one space, lower-case."""
-    ws = r"[\s\p{Z}\x{00A0}\x{FEFF}]+"
-    c = F.regexp_replace(as_col(col), ws, " ")
+    c = F.regexp_replace(as_col(col), r"\p{IsWhite_Space}+", " ")
     c = F.regexp_replace(c, r"^ | $", "")
     return F.lower(c)

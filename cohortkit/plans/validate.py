@@ -41,9 +41,16 @@ ALL_CHECKS = [
 class Build:
     """One cohort build with its checks; the cohort DataFrame is reused by every check."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_STUDY, cohort: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: CohortSpec = OVERDOSE_STUDY,
+        cohort: DataFrame | None = None,
+        fmt: str = "parquet",
+    ):
         self.spark = spark
-        self.parts = study(spark, root, spec)
+        self.parts = study(spark, root, spec, fmt)
         self.spec = spec
         self.cohort = cohort if cohort is not None else ops.assemble_cohort(self.parts)
 
