@@ -153,15 +153,15 @@ def active_medication_counts_by_day(points: DataFrame, point_day: str, medicatio
         "patient_id", "medication_code", "medication_description", "medication_start_date", "medication_stop_date"
     )
     s, e = "medication_start_date", "medication_stop_date"
+    keyword = contains_any("medication_description", spec.keywords).cast("int")
     return active_counts(
         points,
         point_day,
         "patient_id",
-        {
-            "active_rows": (meds, s, e, F.lit(1)),
-            "active_pairs": (distinct_code_intervals(meds), s, e, F.lit(1)),
-            "active_keyword_rows": (meds, s, e, contains_any("medication_description", spec.keywords).cast("int")),
-        },
+        [
+            (meds, s, e, {"active_rows": F.lit(1), "active_keyword_rows": keyword}),
+            (distinct_code_intervals(meds), s, e, {"active_pairs": F.lit(1)}),
+        ],
     )
 
 
@@ -173,9 +173,9 @@ def medication_features(cohort: DataFrame, medications: DataFrame, spec: CohortS
     (possible only with conflicting source rows) needs the union of several
     days' active sets, so those keys alone go through the exact pair path.
     """
-    key_days = cohort.select(*KEYS, F.to_date(START).alias("__d")).distinct()
-    multi = key_days.groupBy(*KEYS).agg(F.count("*").alias("__n")).where(F.col("__n") > 1).select(*KEYS)
-    single = key_days.join(multi, KEYS, "left_anti")
+    span = cohort.groupBy(*KEYS).agg(F.min(F.to_date(START)).alias("__d"), F.max(F.to_date(START)).alias("__d2"))
+    single = span.where(F.col("__d") == F.col("__d2")).select(*KEYS, "__d")
+    multi = span.where(F.col("__d") != F.col("__d2")).select(*KEYS)
     counts = active_medication_counts_by_day(single, "__d", medications, spec)
     by_day = single.join(counts, ["patient_id", "__d"], "inner").select(
         *KEYS,
@@ -354,6 +354,21 @@ class CohortParts:
     cohort: DataFrame
     spec: CohortSpec
 
+    def materialized(self) -> CohortParts:
+        """The same parts with the follow-up pool computed once and checkpointed.
+
+        The pool (and the index rows filtered from it) is read by the medication
+        features, both as-of lookups and the final join. It is a small share of
+        the encounters, so one reliable checkpoint in the session's
+        ``spark.checkpoint.dir`` is cheap, spares every consumer the
+        normalize-select-join chain, and cuts the lineage a lost executor
+        would otherwise replay.
+        """
+        pool = self.pool.checkpoint()
+        return CohortParts(
+            self.encounters, self.medications, self.patients, self.qualifying, self.aged, pool, age_band(pool, self.spec), self.spec
+        )
+
 
 def cohort_parts(encounters: DataFrame, medications: DataFrame, patients: DataFrame, spec: CohortSpec) -> CohortParts:
     """Selection stages from normalized relations: qualifying → aged → pool → age band."""
@@ -370,6 +385,7 @@ def assemble_cohort(parts: CohortParts, salt_buckets: int = 16) -> DataFrame:
     Features are aggregated to one row per key before the left joins, so the
     joins cannot multiply index rows beyond the readmission groups.
     """
+    parts = parts.materialized()
     spec = parts.spec
     cohort = parts.cohort
     feats = medication_features(cohort, parts.medications, spec, salt_buckets)

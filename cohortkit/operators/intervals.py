@@ -131,21 +131,21 @@ def active_counts(
     points: DataFrame,
     point_day: str,
     key: str,
-    measures: Mapping[str, tuple[DataFrame, str, str, Column]],
+    sources: Sequence[tuple[DataFrame, str, str, Mapping[str, Column]]],
 ) -> DataFrame:
     """Distinct (key, point_day) of ``points`` with one active-interval count per measure.
 
-    ``measures`` maps an output name to ``(intervals, start, stop, weight)``;
-    each measure may use its own interval table (for example one reduced to
-    distinct codes). Counts are exact and no point × interval pairs are formed.
+    ``sources`` lists ``(intervals, start, stop, {measure: weight})``; measures
+    sharing an interval table are computed from one pass over it, and each
+    table may be prepared differently (for example reduced to distinct codes).
+    Counts are exact and no point × interval pairs are formed.
     """
-    per_measure = []
-    names = list(measures)
-    for name, (iv, start, stop, weight) in measures.items():
-        ev = interval_events(iv, key, start, stop, {name: weight})
-        per_measure.append(ev.select(key, _DAY, *[(F.col(name) if n == name else F.lit(0).cast("long")).alias(n) for n in names]))
-    events = per_measure[0]
-    for ev in per_measure[1:]:
-        events = events.unionByName(ev)
-    events = events.groupBy(key, _DAY).agg(*[F.sum(n).alias(n) for n in names])
+    names = [n for _, _, _, weights in sources for n in weights]
+    events = None
+    for iv, start, stop, weights in sources:
+        ev = interval_events(iv, key, start, stop, weights)
+        ev = ev.select(key, _DAY, *[(F.col(n) if n in weights else F.lit(0).cast("long")).alias(n) for n in names])
+        events = ev if events is None else events.unionByName(ev)
+    if len(sources) > 1:
+        events = events.groupBy(key, _DAY).agg(*[F.sum(n).alias(n) for n in names])
     return prefix_at_days(events, points, key, point_day, names)

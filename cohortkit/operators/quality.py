@@ -232,9 +232,7 @@ def keyword_hits(cohort: DataFrame, medications: DataFrame, spec: CohortSpec) ->
     """Cohort keys with an active keyword medication on some row's start date (pair-free)."""
     rows = cohort.select(*KEYS, F.to_date(START).alias("__d"))
     meds = medications.where(contains_any("medication_description", spec.keywords))
-    counts = active_counts(
-        rows, "__d", "patient_id", {"n": (meds, "medication_start_date", "medication_stop_date", F.lit(1))}
-    )
+    counts = active_counts(rows, "__d", "patient_id", [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
     return rows.join(counts.where(F.col("n") > 0), ["patient_id", "__d"], "inner").select(*KEYS).distinct()
 
 

@@ -172,14 +172,25 @@ def require_cohort_columns(spark: SparkSession, root: str) -> DataFrame:
     return q.require_columns(_build(spark, root).cohort)
 
 
+def _materialized(spark: SparkSession, root: str) -> Build:
+    """A build whose cohort is computed once and checkpointed, for jobs that read it many times.
+
+    The checkpoint goes to the session's ``spark.checkpoint.dir`` (shared storage
+    on a cluster), which also cuts the lineage the checks would otherwise repeat.
+    """
+    build = _build(spark, root)
+    build.cohort = build.cohort.checkpoint()
+    return build
+
+
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Every row-level violation stacked into one sorted table."""
-    return _build(spark, root).report()
+    return _materialized(spark, root).report()
 
 
 def corrected_check_violations(spark: SparkSession, root: str) -> DataFrame:
     """The row-level checks with their gaps closed (nulls, the cutoff boundary, false negatives)."""
-    return _build(spark, root).corrected_report()
+    return _materialized(spark, root).corrected_report()
 
 
 def cohort_totals(spark: SparkSession, root: str) -> DataFrame:
