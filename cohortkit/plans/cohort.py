@@ -1,9 +1,11 @@
 """Cohort jobs over a dataset root.
 
 Each function takes a ``SparkSession`` and the root folder of a raw extract and
-returns a lazy DataFrame; nothing is collected. They share one construction
-(:func:`study`), so a job that needs several stages builds them once and Spark
-reuses identical exchanges within the plan.
+returns a DataFrame; no table rows reach the driver. They share one
+construction (:func:`study`). Jobs that read the follow-up pool several times
+(the features and the readmission lookups) first checkpoint it, which is a
+small share of the encounters, so each consumer reads it instead of repeating
+the normalize-select-join chain.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def active_medications(spark: SparkSession, root: str) -> DataFrame:
 
 def count_active_medications(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active (code, start) pairs per index encounter that has an active medication."""
-    p = study(spark, root)
+    p = study(spark, root).materialized()
     return ops.count_active_medications(ops.medication_features(p.cohort, p.medications, p.spec))
 
 
@@ -79,14 +81,14 @@ def opioid_medication_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def opioid_flags(spark: SparkSession, root: str) -> DataFrame:
     """Index encounters with at least one active keyword medication."""
-    p = study(spark, root)
+    p = study(spark, root).materialized()
     feats = ops.medication_features(p.cohort, p.medications, p.spec)
     return feats.where(F.col("current_opioid_ind") == 1).select(*ops.KEYS, F.lit(1).alias("current_opioid_ind"))
 
 
 def first_readmission(spark: SparkSession, root: str) -> DataFrame:
     """Earliest qualifying readmission within the window after each index stop."""
-    p = study(spark, root)
+    p = study(spark, root).materialized()
     return ops.first_readmission(p.cohort, p.pool, p.spec)
 
 
@@ -96,7 +98,7 @@ def death_at_visit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flags(spark: SparkSession, root: str, spec: CohortSpec) -> DataFrame:
-    p = study(spark, root, spec)
+    p = study(spark, root, spec).materialized()
     return ops.readmission_flags(p.cohort, ops.first_readmission(p.cohort, p.pool, spec), spec)
 
 

@@ -131,7 +131,14 @@ class Build:
 
 
 def _build(spark: SparkSession, root: str) -> Build:
-    return Build(spark, root)
+    """A build whose cohort is computed once and checkpointed, since checks read it several times.
+
+    The checkpoint goes to the session's ``spark.checkpoint.dir`` (shared storage
+    on a cluster) and cuts the lineage each check would otherwise replay.
+    """
+    build = Build(spark, root)
+    build.cohort = build.cohort.checkpoint()
+    return build
 
 
 def expected_cohort_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -172,25 +179,14 @@ def require_cohort_columns(spark: SparkSession, root: str) -> DataFrame:
     return q.require_columns(_build(spark, root).cohort)
 
 
-def _materialized(spark: SparkSession, root: str) -> Build:
-    """A build whose cohort is computed once and checkpointed, for jobs that read it many times.
-
-    The checkpoint goes to the session's ``spark.checkpoint.dir`` (shared storage
-    on a cluster), which also cuts the lineage the checks would otherwise repeat.
-    """
-    build = _build(spark, root)
-    build.cohort = build.cohort.checkpoint()
-    return build
-
-
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Every row-level violation stacked into one sorted table."""
-    return _materialized(spark, root).report()
+    return _build(spark, root).report()
 
 
 def corrected_check_violations(spark: SparkSession, root: str) -> DataFrame:
     """The row-level checks with their gaps closed (nulls, the cutoff boundary, false negatives)."""
-    return _materialized(spark, root).corrected_report()
+    return _build(spark, root).corrected_report()
 
 
 def cohort_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +218,4 @@ def validate_overdose_cohort(spark: SparkSession, root: str, out_dir: str | None
     so every check reads the same rows and a lost executor recomputes nothing
     upstream of it.
     """
-    build = Build(spark, root)
-    build.cohort = build.cohort.checkpoint()
-    return run_validation(build, out_dir or output_path(spark, "validation"))
+    return run_validation(_build(spark, root), out_dir or output_path(spark, "validation"))
