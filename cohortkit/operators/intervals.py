@@ -70,58 +70,64 @@ def active_pairs(
     return joined.select(*[pt[c] for c in points.columns], *[iv[c] for c in iv_cols])
 
 
-def interval_events(intervals: DataFrame, key: str, start: str, stop: str, weights: Mapping[str, Column]) -> DataFrame:
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def interval_events(intervals: DataFrame, key: str | Sequence[str], start: str, stop: str, weights: Mapping[str, Column]) -> DataFrame:
     """(key, day, one column per weight) events: +w on start + 1, −w on stop + 1, summed per (key, day).
 
     Intervals with a null start, or a stop on or before the start, are never
     active and produce no events.
     """
+    keys = _keys(key)
     live = intervals.where(
         F.col(start).isNotNull() & (F.col(stop).isNull() | (F.col(stop) > F.col(start)))
-    ).select(key, start, stop, *[w.cast("long").alias(n) for n, w in weights.items()])
+    ).select(*keys, start, stop, *[w.cast("long").alias(n) for n, w in weights.items()])
     names = list(weights)
-    opens = live.select(key, F.date_add(start, 1).alias(_DAY), *[F.col(n) for n in names])
+    opens = live.select(*keys, F.date_add(start, 1).alias(_DAY), *[F.col(n) for n in names])
     closes = live.where(F.col(stop).isNotNull()).select(
-        key, F.date_add(stop, 1).alias(_DAY), *[(-F.col(n)).alias(n) for n in names]
+        *keys, F.date_add(stop, 1).alias(_DAY), *[(-F.col(n)).alias(n) for n in names]
     )
-    return opens.unionByName(closes).groupBy(key, _DAY).agg(*[F.sum(n).alias(n) for n in names])
+    return opens.unionByName(closes).groupBy(*keys, _DAY).agg(*[F.sum(n).alias(n) for n in names])
 
 
-def prefix_at_days(events: DataFrame, points: DataFrame, key: str, point_day: str, names: Sequence[str]) -> DataFrame:
+def prefix_at_days(events: DataFrame, points: DataFrame, key: str | Sequence[str], point_day: str, names: Sequence[str]) -> DataFrame:
     """Distinct (key, point_day) of ``points`` with the sum of event columns on days ``<= point_day``.
 
     ``events`` is (key, ``__day``, names...) with at most one row per (key, day).
     """
     names = list(names)
-    pts = points.select(key, F.col(point_day).alias(_DAY)).where(F.col(_DAY).isNotNull()).distinct()
+    keys = _keys(key)
+    pts = points.select(*keys, F.col(point_day).alias(_DAY)).where(F.col(_DAY).isNotNull()).distinct()
     pts = pts.withColumn(_YEAR, F.year(_DAY))
     ev = events.withColumn(_YEAR, F.year(_DAY))
     zeros = [F.lit(0).cast("long").alias(n) for n in names]
 
     # Years before the point's year: one row per (key, year) on each side.
-    year_ev = ev.groupBy(key, _YEAR).agg(*[F.sum(n).alias(n) for n in names]).withColumn(_KIND, F.lit(1))
-    year_pt = pts.select(key, _YEAR).distinct().select(key, _YEAR, *zeros, F.lit(0).alias(_KIND))
-    w_year = Window.partitionBy(key).orderBy(_YEAR, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year_ev = ev.groupBy(*keys, _YEAR).agg(*[F.sum(n).alias(n) for n in names]).withColumn(_KIND, F.lit(1))
+    year_pt = pts.select(*keys, _YEAR).distinct().select(*keys, _YEAR, *zeros, F.lit(0).alias(_KIND))
+    w_year = Window.partitionBy(*keys).orderBy(_YEAR, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_year = (
         year_pt.unionByName(year_ev)
-        .select(key, _YEAR, _KIND, *[F.sum(n).over(w_year).alias(n) for n in names])
+        .select(*keys, _YEAR, _KIND, *[F.sum(n).over(w_year).alias(n) for n in names])
         .where(F.col(_KIND) == 0)
-        .select(key, _YEAR, *[F.col(n).alias("__y_" + n) for n in names])
+        .select(*keys, _YEAR, *[F.col(n).alias("__y_" + n) for n in names])
     )
 
     # Days of the point's year up to and including the point's day.
-    day_ev = ev.select(key, _YEAR, _DAY, *names, F.lit(0).alias(_KIND))
-    day_pt = pts.select(key, _YEAR, _DAY, *zeros, F.lit(1).alias(_KIND))
-    w_day = Window.partitionBy(key, _YEAR).orderBy(_DAY, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day_ev = ev.select(*keys, _YEAR, _DAY, *names, F.lit(0).alias(_KIND))
+    day_pt = pts.select(*keys, _YEAR, _DAY, *zeros, F.lit(1).alias(_KIND))
+    w_day = Window.partitionBy(*keys, _YEAR).orderBy(_DAY, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_year = (
         day_ev.unionByName(day_pt)
-        .select(key, _YEAR, _DAY, _KIND, *[F.sum(n).over(w_day).alias(n) for n in names])
+        .select(*keys, _YEAR, _DAY, _KIND, *[F.sum(n).over(w_day).alias(n) for n in names])
         .where(F.col(_KIND) == 1)
-        .select(key, _YEAR, _DAY, *[F.col(n).alias("__d_" + n) for n in names])
+        .select(*keys, _YEAR, _DAY, *[F.col(n).alias("__d_" + n) for n in names])
     )
-    out = in_year.join(before_year, [key, _YEAR], "left")
+    out = in_year.join(before_year, [*keys, _YEAR], "left")
     return out.select(
-        key,
+        *keys,
         F.col(_DAY).alias(point_day),
         *[(F.coalesce(F.col("__y_" + n), F.lit(0)) + F.col("__d_" + n)).cast("long").alias(n) for n in names],
     )
@@ -130,7 +136,7 @@ def prefix_at_days(events: DataFrame, points: DataFrame, key: str, point_day: st
 def active_counts(
     points: DataFrame,
     point_day: str,
-    key: str,
+    key: str | Sequence[str],
     sources: Sequence[tuple[DataFrame, str, str, Mapping[str, Column]]],
 ) -> DataFrame:
     """Distinct (key, point_day) of ``points`` with one active-interval count per measure.
@@ -141,11 +147,12 @@ def active_counts(
     Counts are exact and no point × interval pairs are formed.
     """
     names = [n for _, _, _, weights in sources for n in weights]
+    keys = _keys(key)
     events = None
     for iv, start, stop, weights in sources:
         ev = interval_events(iv, key, start, stop, weights)
-        ev = ev.select(key, _DAY, *[(F.col(n) if n in weights else F.lit(0).cast("long")).alias(n) for n in names])
+        ev = ev.select(*keys, _DAY, *[(F.col(n) if n in weights else F.lit(0).cast("long")).alias(n) for n in names])
         events = ev if events is None else events.unionByName(ev)
     if len(sources) > 1:
-        events = events.groupBy(key, _DAY).agg(*[F.sum(n).alias(n) for n in names])
+        events = events.groupBy(*keys, _DAY).agg(*[F.sum(n).alias(n) for n in names])
     return prefix_at_days(events, points, key, point_day, names)

@@ -95,12 +95,13 @@ def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.select("table_name", F.col("column_position").cast("int"), "column_name", "inferred_type")
 
 
-def summarize_columns(tables: Mapping[str, DataFrame], relative_error: float = 0.01) -> DataFrame:
+def summarize_columns(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
     """One statistics row per column: extremes, approximate distinct count, non-null count and null share.
 
     All columns here are text, so mean, deviation and quartiles are null.
-    ``approx_unique`` uses a HyperLogLog++ sketch (``relative_error`` is its
-    standard error), so it costs no extra shuffle per column.
+    ``approx_unique`` comes from a mergeable HLL sketch with 2**``lg_config_k``
+    buckets (about 0.8% standard error at 14; near exact for small counts), so
+    it costs no shuffle of distinct values per column.
     """
     parts = []
     for name, df in tables.items():
@@ -110,7 +111,7 @@ def summarize_columns(tables: Mapping[str, DataFrame], relative_error: float = 0
             aggs += [
                 F.min(c).alias(f"c{i}_min"),
                 F.max(c).alias(f"c{i}_max"),
-                F.approx_count_distinct(c, relative_error).alias(f"c{i}_ndv"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"c{i}_ndv"),
                 F.count_if(c.isNull()).alias(f"c{i}_nulls"),
             ]
         row = df.agg(*aggs)

@@ -9,6 +9,7 @@ from cohortkit.functions.columns import as_col
 from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.functions.temporal import minutes_between
 from cohortkit.operators.cohort import START, active_medication_counts_by_day
+from cohortkit.operators.intervals import active_counts
 from cohortkit.spec import CohortSpec
 
 
@@ -88,18 +89,29 @@ def patient_summary(cohort: DataFrame) -> DataFrame:
     )
 
 
-def top_descriptions(active: DataFrame, k: int = 20) -> DataFrame:
+def top_descriptions(cohort: DataFrame, medications: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` medication descriptions active at the most index encounters.
 
-    Pairs are first reduced to distinct (description, patient, encounter), so the
-    final count per description is a plain count; the top ``k`` is a bounded
-    take-ordered, not a full sort.
+    No (encounter, medication) pairs are formed. For each patient, its index
+    days are combined with its distinct descriptions, a product bounded by the
+    calendar and the drug vocabulary rather than by the number of medication
+    rows; the day counter then tells, per (patient, description, day), whether
+    any medication of that description is active. Active entries are joined
+    back to the index encounters of that day and counted per description; the
+    top ``k`` is a bounded take-ordered, not a full sort.
     """
-    per_enc = active.where(F.col("medication_description").isNotNull()).select(
-        "medication_description", "patient_id", "encounter_id"
-    ).distinct()
-    counts = per_enc.groupBy("medication_description").agg(
-        F.count(F.lit(1)).alias("encounter_count"), F.count_distinct("patient_id").alias("patient_count")
+    index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("__d")).distinct()
+    meds = medications.where(F.col("medication_description").isNotNull()).select(
+        "patient_id", "medication_description", "medication_start_date", "medication_stop_date"
+    )
+    descs = meds.select("patient_id", "medication_description").distinct()
+    points = index.select("patient_id", "__d").distinct().join(descs, "patient_id")
+    keys = ["patient_id", "medication_description"]
+    active = active_counts(points, "__d", keys, [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
+    hits = active.where(F.col("n") > 0).join(index, ["patient_id", "__d"])
+    counts = hits.groupBy("medication_description").agg(
+        F.count_distinct("patient_id", "encounter_id").alias("encounter_count"),
+        F.count_distinct("patient_id").alias("patient_count"),
     )
     top = counts.orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc()).limit(k)
     w = Window.orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc())
@@ -125,17 +137,18 @@ def medication_burden(encounters: DataFrame, medications: DataFrame, spec: Cohor
 
 
 def approx_distinct_by_group(
-    df: DataFrame, group: str, value: str, group_out: str, out: str, relative_error: float = 0.01, exact_below: int = 1000
+    df: DataFrame, group: str, value: str, group_out: str, out: str, lg_config_k: int = 14, exact_below: int = 1000
 ) -> DataFrame:
-    """Distinct ``value`` count per ``group``: a HyperLogLog++ estimate, made exact for small groups.
+    """Distinct ``value`` count per ``group``: an HLL sketch estimate, made exact for small groups.
 
-    The sketch is one partial aggregate per partition. Groups whose estimate is
+    The sketch (2**``lg_config_k`` buckets, about 0.8% standard error at 14) is
+    one mergeable partial aggregate per partition. Groups whose estimate is
     below ``exact_below`` are recounted exactly from their distinct
     (group, value) pairs, which are few by construction, so small counts are
     exact and large ones carry only the sketch's error. A null group is a group.
     """
     base = df.select(as_col(group).alias("__g"), as_col(value).alias("__v"))
-    est = base.groupBy("__g").agg(F.approx_count_distinct("__v", relative_error).alias("__est"))
+    est = base.groupBy("__g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("__v", lg_config_k)).alias("__est"))
     small = est.where(F.col("__est") < exact_below).select(F.col("__g").alias("__sg"))
     exact = (
         base.join(small, base["__g"].eqNullSafe(small["__sg"]), "left_semi")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators import cohort as ops
 from cohortkit.operators import reports as rep
 from cohortkit.plans.cohort import build_overdose_cohort, study
 from cohortkit.sources.tables import RawSources
@@ -38,7 +37,7 @@ def cohort_patient_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_active_medications(spark: SparkSession, root: str) -> DataFrame:
     """The twenty descriptions active at the most index encounters."""
     p = study(spark, root)
-    return rep.top_descriptions(ops.active_medications(p.cohort, p.medications))
+    return rep.top_descriptions(p.cohort, p.medications)
 
 
 def active_medications_all_encounters(spark: SparkSession, root: str) -> DataFrame:

@@ -191,10 +191,7 @@ def test_approx_distinct_patients_by_reason(spark, root):
 
 
 def test_approx_stay_length_quantiles(spark, root):
-    stays = (
-        reports.approx_stay_length_quantiles(spark, root).collect()
-    )
-    enc = cohort.normalize_encounters(spark, root)
+    stays = reports.approx_stay_length_quantiles(spark, root).collect()
     raw_rows = spark.read.parquet(os.path.join(root, "encounters.parquet")).distinct()
     from cohortkit.functions.parse import na_to_null, parse_timestamp
     from cohortkit.functions.temporal import minutes_between
@@ -203,7 +200,6 @@ def test_approx_stay_length_quantiles(spark, root):
         "ENCOUNTERCLASS",
         minutes_between(parse_timestamp(na_to_null("STOP")), parse_timestamp(na_to_null("START"))).alias("m"),
     ).where(F.col("m") >= 0).toPandas()
-    del enc
     for r in stays:
         vals = sorted(m.loc[m["ENCOUNTERCLASS"] == r["encounter_class"], "m"])
         assert r["stays"] == len(vals)
