@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col, days
 from cohortkit.functions.parse import SENTINEL, fold_text
 from cohortkit.functions.temporal import hours_between
+from cohortkit.session import reliable_checkpoint
 
 START = "encounter_start_timestamp"
 STOP = "encounter_stop_timestamp"
@@ -135,15 +136,15 @@ def identity_clusters(patients_raw: DataFrame, id_col: str, link_cols: Sequence[
     edges = edge_parts[0]
     for e in edge_parts[1:]:
         edges = edges.unionByName(e)
-    edges = edges.distinct().checkpoint()
-    labels = ids.withColumn("label", F.col("pid")).checkpoint()
+    edges = reliable_checkpoint(edges.distinct())
+    labels = reliable_checkpoint(ids.withColumn("label", F.col("pid")))
     for _ in range(max_rounds):
         value_min = edges.join(labels, "pid").groupBy("kind", "val").agg(F.min("label").alias("vlabel"))
         via = edges.join(value_min, ["kind", "val"]).groupBy("pid").agg(F.min("vlabel").alias("nlabel"))
-        new = (
-            labels.join(via, "pid", "left")
-            .select("pid", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("changed"))
-            .checkpoint()
+        new = reliable_checkpoint(
+            labels.join(via, "pid", "left").select(
+                "pid", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("changed")
+            )
         )
         changed = new.where(F.col("changed")).count()
         labels = new.select("pid", "label")

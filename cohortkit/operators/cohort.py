@@ -19,6 +19,7 @@ from cohortkit.functions.temporal import age_in_years, epoch_seconds
 from cohortkit.operators.asof import asof_lookup
 from cohortkit.operators.intervals import active_counts, active_pairs
 from cohortkit.spec import CohortSpec
+from cohortkit.session import reliable_checkpoint
 
 KEYS = ["patient_id", "encounter_id"]
 EVENT_COLUMNS = [
@@ -364,7 +365,7 @@ class CohortParts:
         normalize-select-join chain, and cuts the lineage a lost executor
         would otherwise replay.
         """
-        pool = self.pool.checkpoint()
+        pool = reliable_checkpoint(self.pool)
         return CohortParts(
             self.encounters, self.medications, self.patients, self.qualifying, self.aged, pool, age_band(pool, self.spec), self.spec
         )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.temporal import hours_between
+from cohortkit.session import reliable_checkpoint
 
 FEATURES = [
     "age_at_visit",
@@ -60,7 +61,7 @@ def train_and_score(cohort: DataFrame, holdout_share: float = 0.2, reg: float =
     ``holdout_auc``, the area under the ROC curve on the held-out patients
     (null when they hold only one class).
     """
-    data = features(cohort).withColumn("split", split_column(holdout_share)).checkpoint()
+    data = reliable_checkpoint(features(cohort).withColumn("split", split_column(holdout_share)))
     train = data.where(F.col("split") == "train")
     pipe = Pipeline(
         stages=[

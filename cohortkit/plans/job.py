@@ -9,6 +9,7 @@ from cohortkit.plans.output import output_path
 from cohortkit.plans.validate import Build, run_validation
 from cohortkit.sources.export import read_export, write_export
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
+from cohortkit.session import reliable_checkpoint
 
 
 def export_overdose_cohort(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -36,7 +37,7 @@ def overdose_cohort_job(
     """
     out = out_dir or output_path(spark, "overdose_cohort_job")
     build = Build(spark, root, spec, fmt=fmt)
-    build.cohort = build.cohort.checkpoint()
+    build.cohort = reliable_checkpoint(build.cohort)
     run_validation(build, f"{out}/validation")
     write_export(build.cohort, f"{out}/overdose_cohort_csv")
     return build.cohort

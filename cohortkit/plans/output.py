@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from cohortkit.session import ensure_checkpoint_dir
+from cohortkit.session import checkpoint_dir
 
 
 def output_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.cohortkit.outputDir", None)
     if path:
         return path.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/cohortkit-output"
+    return checkpoint_dir(spark).rstrip("/") + "/cohortkit-output"
 
 
 def output_path(spark: SparkSession, name: str, base: str | None = None) -> str:

@@ -11,6 +11,7 @@ from cohortkit.plans.cohort import study
 from cohortkit.plans.output import output_path
 from cohortkit.sources.normalize import ENCOUNTER_COLUMNS, MEDICATION_COLUMNS, PATIENT_COLUMNS
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
+from cohortkit.session import reliable_checkpoint
 
 # The row-level checks, in report order.
 ROW_CHECKS = [
@@ -137,7 +138,7 @@ def _build(spark: SparkSession, root: str) -> Build:
     on a cluster) and cuts the lineage each check would otherwise replay.
     """
     build = Build(spark, root)
-    build.cohort = build.cohort.checkpoint()
+    build.cohort = reliable_checkpoint(build.cohort)
     return build
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,19 +34,36 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    checkpoint_dir(spark)
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder named by ``spark.checkpoint.dir``; a fresh local one only when unset.
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
-    On a cluster the setting names a shared folder and is used as is.
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder named by ``spark.checkpoint.dir``, registered with the SparkContext.
+
+    On a cluster this names shared storage that outlives any executor, and a
+    session without the setting is an error. Only a ``local[...]`` session,
+    which runs on one machine, gets a fresh scratch folder when it is unset.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = _configured_dir(spark)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; cohortkit checkpoints reused results there")
         path = tempfile.mkdtemp(prefix="cohortkit-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used for small results that several later steps read, so they are computed
+    once and a lost executor does not replay the plan that produced them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -30,6 +30,7 @@ from cohortkit.functions.parse import na_to_null, parse_date, parse_timestamp
 from cohortkit.operators.cohort import assemble_cohort, cohort_parts
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
 from cohortkit.streaming.common import default_location, run_to_completion, stream_table
+from cohortkit.session import reliable_checkpoint
 
 _lock = threading.Lock()
 
@@ -88,7 +89,7 @@ def rebuild_buckets(spark: SparkSession, loc: str, buckets: list[int], n: int, s
         )
     parts = cohort_parts(enc.drop("bucket").distinct(), med.drop("bucket").distinct(), pat.drop("bucket"), spec)
     cohort = assemble_cohort(parts).withColumn("bucket", patient_bucket(F.col("patient_id"), n))
-    staged = cohort.checkpoint()
+    staged = reliable_checkpoint(cohort)
     for b in buckets:
         staged.where(F.col("bucket") == b).drop("bucket").write.mode("overwrite").parquet(f"{loc}/table/bucket={b}")
 
