@@ -11,4 +11,6 @@ exports the cohort.
 
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
 
-__all__ = ["CohortSpec", "OVERDOSE_STUDY"]
+__version__ = "0.1.0"
+
+__all__ = ["CohortSpec", "OVERDOSE_STUDY", "__version__"]

@@ -31,8 +31,14 @@ def stream_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 
 
 def default_location(spark: SparkSession, job: str, root: str) -> str:
-    """A per-input folder for a job's checkpoints and tables, so two datasets never share state."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """A per-input, per-version folder for a job's checkpoints and tables.
+
+    Two datasets never share state, and state written by another library
+    version is never resumed.
+    """
+    from cohortkit import __version__
+
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return output_path(spark, f"{job}/{tag}")
 
 
