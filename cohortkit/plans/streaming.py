@@ -1,11 +1,7 @@
-"""Streaming jobs and the risk model over a dataset root, as (spark, root) callables."""
+"""Streaming jobs over a dataset root, as (spark, root) callables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from cohortkit.operators.model import train_and_score
-from cohortkit.plans.cohort import build_overdose_cohort
 from cohortkit.streaming.cohort import stream_overdose_cohort
 from cohortkit.streaming.encounters import (
     stream_daily_overdose_counts,
@@ -13,14 +9,7 @@ from cohortkit.streaming.encounters import (
     stream_prior_overdose_alerts,
 )
 
-
-def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a 90-day readmission model on cohort features and score every index encounter."""
-    return train_and_score(build_overdose_cohort(spark, root))
-
-
 __all__ = [
-    "readmission_risk_model",
     "stream_daily_overdose_counts",
     "stream_normalize_encounters",
     "stream_overdose_cohort",

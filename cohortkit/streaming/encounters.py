@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import days
+from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.operators.asof import asof_lookup
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
 from cohortkit.streaming.common import default_location, run_to_completion, stream_table
@@ -22,8 +23,7 @@ START = "encounter_start_timestamp"
 
 
 def _project(raw: DataFrame) -> DataFrame:
-    from cohortkit.functions.parse import na_to_null, parse_timestamp
-
+    """Row-wise normalization of raw encounters (deduplication is left to the stateful step)."""
     return raw.select(
         na_to_null("PATIENT").alias("patient_id"),
         na_to_null("Id").alias("encounter_id"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.quality import MissingColumnsError, require_columns
 from cohortkit.plans import audit, cohort, job, profile, reports, validate
-from cohortkit.plans.streaming import readmission_risk_model
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -263,7 +262,7 @@ def test_profile_writes_every_report(spark, root, tmp_path):
 
 def test_risk_model_scores_every_row(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    scored = readmission_risk_model(spark, root)
+    scored = reports.readmission_risk_model(spark, root)
     n = cohort.build_overdose_cohort(spark, root).count()
     assert scored.count() == n
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
