@@ -8,6 +8,7 @@ handling splits oversized join partitions.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +39,24 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return spark
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder named by ``spark.checkpoint.dir``, registered with the SparkContext.
+    """The folder that reused results and job outputs go to, registered with the SparkContext.
 
-    On a cluster this names shared storage that outlives any executor, and a
-    session without the setting is an error. Only a ``local[...]`` session,
-    which runs on one machine, gets a fresh scratch folder when it is unset.
+    ``spark.checkpoint.dir`` names it. On a cluster this must be shared storage
+    that outlives any executor, and a session without the setting is an error.
+    Only a ``local[...]`` session, which runs on one machine, gets a fresh
+    scratch folder when it is unset.
     """
-    path = _configured_dir(spark)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not path and context.getCheckpointDir():
+        return context.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; cohortkit checkpoints reused results there")
         path = tempfile.mkdtemp(prefix="cohortkit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
