@@ -19,7 +19,7 @@ def salt_of(*cols) -> Column:
 
 def salt_bit(salt) -> Column:
     """For ``bit_or``: the set of salts that occur in a group."""
-    return F.expr(f"shiftleft(1L, {salt})")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col(salt) if isinstance(salt, str) else salt)
 
 
 def repeat_by_salt(groups: DataFrame, salts: str, salt: str) -> DataFrame:
