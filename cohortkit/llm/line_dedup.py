@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.bitmaps import may_hold, with_bits
 from cohortkit.llm.skew import repeat_by_salt, salt_bit, salt_of
 from cohortkit.llm.tables import read_table
 from cohortkit.session import reliable_checkpoint
@@ -26,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nowhere else has none. The others emit every variant with one word left
     out, as hashed keys; lines with an equal key are compared word by word.
     Each key is represented by its earliest line, so the work grows with the
-    number of lines, not with the pairs among them.
+    number of lines, not with the pairs among them. Before each join, a small
+    set of bits keeps rows that cannot have a partner out of the shuffle.
 
     Other columns, also under names used here, pass through unchanged. A null
     text stays null and an empty text empty. A null id counts as later than any
@@ -55,15 +57,17 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     distinct = reliable_checkpoint(distinct)
     near = _near_lines(distinct, lines)
-    gone = distinct.join(near, ["h1", "h2"], "left").where("n > 1 or near").select("h1", "h2", "first", "near", "salts")
+    gone = reliable_checkpoint(distinct.join(near, ["h1", "h2"], "left").where("n > 1 or near").select("h1", "h2", "first", "near", "salts"))
     cuts = (
-        lines.select("id", "version", "pos", "rank", "h1", "h2", "salt")
+        with_bits(lines, gone.select("h1"))
+        .where(may_hold("bits", "h1"))
+        .select("id", "version", "pos", "rank", "h1", "h2", "salt")
         .join(repeat_by_salt(gone, "salts", "salt"), ["h1", "h2", "salt"])
         .where("near or rank <> first")
         .groupBy("id", "version")
         .agg(F.collect_set("pos").alias("cut"))
     )
-    return _without_lines(docs, doc, cuts, text_col)
+    return _without_lines(docs, doc, reliable_checkpoint(cuts), text_col)
 
 
 HALVES = ["head", "tail", "short_head", "short_tail"]
@@ -86,18 +90,41 @@ def _half_keys(words: str) -> list[Column]:
 
 def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """(h1, h2, near=true) of the distinct lines that have an earlier neighbour one word away."""
-    halves = distinct.select("h1", "h2", "first", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    suspects = halves.join(shared, "half", "left_semi").select("h1", "h2", F.col("first").alias("rank")).distinct()
-    texts = reliable_checkpoint(lines.select("h1", "h2", "rank", "line").join(suspects, ["h1", "h2", "rank"], "left_semi").distinct())
+    halves = distinct.select(F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("half")
+    suspects = (
+        with_bits(distinct, shared)
+        .select(
+            "h1",
+            "h2",
+            F.col("first").alias("rank"),
+            (may_hold("bits", "head") | may_hold("bits", "short_head")).alias("head"),
+            (may_hold("bits", "tail") | may_hold("bits", "short_tail")).alias("tail"),
+        )
+        .where("head or tail")
+    )
+    suspects = reliable_checkpoint(suspects)
+    texts = (
+        with_bits(lines, suspects.select("h1"))
+        .where(may_hold("bits", "h1"))
+        .select("h1", "h2", "rank", "line")
+        .join(suspects, ["h1", "h2", "rank"])
+        .distinct()
+    )
+    texts = reliable_checkpoint(texts)
 
-    words = texts.select("h1", "rank", F.split("line", " ").alias("w"))
+    # A shared half is intact, so only words outside it can be the edited one.
+    n, less = F.size("w"), F.floor((F.size("w") - 1) / 2).cast("int")
+    places = F.sequence(F.when(F.col("tail"), 1).otherwise(less + 1), F.when(F.col("head"), n).otherwise(n - less))
     left_out = F.transform(
-        F.sequence(F.lit(1), F.size("w")),
-        lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("w", 1, i - 1), F.slice("w", i + 1, F.size("w"))).alias("key")),
+        places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("w", 1, i - 1), F.slice("w", i + 1, n)).alias("key"))
     )
     whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("w").alias("key")))
-    variants = words.select("h1", "rank", F.inline(F.concat(whole, left_out)))
+    variants = texts.select("h1", "rank", "head", "tail", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("w")).select(
+        "h1", "rank", F.inline(F.concat(whole, left_out))
+    )
+    met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    variants = reliable_checkpoint(with_bits(variants, met).where(may_hold("bits", "key")).drop("bits"))
 
     by_place = variants.groupBy("key", "place").agg(F.min("rank").alias("earliest"), F.count(F.lit(1)).alias("n"))
     replaced = variants.join(by_place.where("place > 0 and n > 1"), ["key", "place"]).select("h1", "rank", "earliest")
@@ -134,8 +161,13 @@ def within_one_word(a: Column, b: Column) -> Column:
 def _without_lines(docs: DataFrame, doc: list[Column], cuts: DataFrame, text_col: str) -> DataFrame:
     """``docs`` without the lines at the positions in ``cuts``, which has (id, version, cut)."""
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *doc)
-    cuts = cuts.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), "cut")
-    joined = rows.join(cuts, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
+    rows = with_bits(rows, cuts.select("version")).withColumn("cuttable", F.coalesce(may_hold("bits", "version"), F.lit(False))).drop("bits")
+    changed = rows.where("cuttable").join(
+        cuts.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), "cut"),
+        F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")),
+        "left",
+    )
+    joined = changed.select("row", "cut").union(rows.where("not cuttable").select("row", F.lit(None).cast("array<int>")))
     lines = F.split(F.col("row")[text_col], "\n")
     left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut"))
     text = F.when(F.col("cut").isNull(), F.col("row")[text_col]).otherwise(
