@@ -17,7 +17,7 @@ from cohortkit.session import reliable_checkpoint
 
 SCALE = 64
 TREE_ROWS = 8192
-PAGE_ROWS = 128
+PAGE_ROWS = 512
 QUERY_ROWS = 256
 
 
@@ -57,7 +57,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, page_rows: int = PAGE_ROWS)
                 pivots = pivots[[k for k, _ in groups]]
                 radii = np.array([np.linalg.norm(points[g] - p, axis=1).max() for p, (_, g) in zip(pivots, groups, strict=True)])
                 return Page(pivots, apart(pivots), radii, [page(g, p) for p, (_, g) in zip(pivots, groups, strict=True)])
-        return Page(vectors[rows], apart(points[rows]), None, ids[rows])
+        return Page(vectors[rows].astype(float), apart(points[rows]), None, ids[rows])
 
     return float(norms.max()), page(np.arange(len(ids)), None)
 
@@ -71,8 +71,8 @@ def search_tree(tree: tuple[float, Page], own: int, query: np.ndarray, k: int) -
     """
     top, root = tree
     norm = float(query.astype(float) @ query)
-    point = np.append(query, 0.0)
-    ids, scores, reach = np.empty(0, np.int64), np.empty(0, np.int64), np.inf
+    whole, point = query.astype(float), np.append(query, 0.0)  # whole numbers below 2^53 are exact
+    ids, scores, reach = np.empty(0, np.int64), np.empty(0), np.inf
     slack = 1e-6 * (1 + np.sqrt(norm + top))
     queue, order = [(0.0, 0, 0.0, root)], 0
     while queue:
@@ -88,14 +88,22 @@ def search_tree(tree: tuple[float, Page], own: int, query: np.ndarray, k: int) -
                     order += 1
                     heapq.heappush(queue, (max(bound, 0.0), order, distance, page.below[i]))
             continue
-        near = (page.below != own) if page is root else (gap <= reach + slack) & (page.below != own)
-        ids = np.concatenate([ids, page.below[near]])
-        scores = np.concatenate([scores, page.entries[near] @ query])
+        near = np.flatnonzero(gap <= reach + slack) if page is not root else np.arange(len(gap))
+        if 2 * len(near) > len(gap):  # copying most of a page costs more than its products
+            near = np.arange(len(gap))
+        products = (page.entries[near] if len(near) < len(gap) else page.entries) @ whole
+        better = products >= (scores[-1] if len(ids) == k else -np.inf)
+        near, products = near[better], products[better]
+        other = page.below[near] != own
+        if not other.any():
+            continue
+        ids = np.concatenate([ids, page.below[near[other]]])
+        scores = np.concatenate([scores, products[other]])
         best = np.lexsort((ids, -scores))[:k]
         ids, scores = ids[best], scores[best]
         if len(ids) == k:
             reach = np.sqrt(max(0.0, norm + top - 2.0 * scores[-1]))
-    return ids, scores
+    return ids, scores.astype(np.int64)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -154,9 +162,10 @@ def _searched(k: int):
             for queries, pages in zip(frame["queries"], frame["pages"], strict=True):
                 if pages != last:
                     last, tree = pages, pickle.loads(pages)
-                for q in queries:
-                    ids, scores = search_tree(tree, q["id"], np.asarray(q["vector"], dtype=np.int64), k)
-                    yield pd.DataFrame({"query_id": q["id"], "vec_id": ids, "score": scores})
+                found = [search_tree(tree, q["id"], np.asarray(q["vector"], dtype=np.int64), k) for q in queries]
+                asked = np.repeat([q["id"] for q in queries], [len(ids) for ids, _ in found])
+                ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pd.DataFrame({"query_id": asked, "vec_id": ids, "score": scores})
 
     return search
 
