@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import read_table
+from cohortkit.session import reliable_checkpoint
 
 MAX_LABELLED = 20_000
 KEEP_FROM = 0.5
+BROADCAST_PLACES = 100_000
 
 
 def score_quality(
@@ -48,8 +50,10 @@ def score_quality(
         *(F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c, F.lit("\0")).alias(n) for c, n in zip(levels, names, strict=True)),
         _evidence(weights)(F.coalesce(text_col, F.lit(""))).alias("evidence"),
     )
-    places = _place_priors(rows, names, float(weights["base"]))
-    # Joined by name only, so texts stay where they are when the places fit a broadcast.
+    places = reliable_checkpoint(_place_priors(rows, names, float(weights["base"])))
+    # Texts stay where they are as long as the places are few; beyond that Spark shuffles and splits large ones.
+    if places.count() <= BROADCAST_PLACES:
+        places = F.broadcast(places)
     return rows.join(places, names, "left").select(
         "row", "evidence", "prior", _probability(F.col("evidence") + _log_odds(F.col("prior"))).alias("quality")
     )
@@ -142,6 +146,7 @@ def _place_priors(rows: DataFrame, names: list[str], base: float) -> DataFrame:
     """(*names, prior) for every innermost place."""
     soft = _probability(F.col("evidence") + _log_odds(F.lit(base)))
     stats = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.sum(soft).alias("good"), F.sum(soft * soft).alias("squares"))
+    stats = reliable_checkpoint(stats)
     outer = stats.agg(F.coalesce(F.sum("good") / F.sum("n"), F.lit(base)).alias("prior"))
     for k in range(1, len(names) + 1):
         level = stats.groupBy(*names[:k]).agg(*(F.sum(c).alias(c) for c in ("n", "good", "squares")))
