@@ -17,10 +17,10 @@ from cohortkit.functions.columns import as_col
 SENTINEL = "NA"
 
 # Strict layouts accepted for calendar dates and wall-clock times.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-MINUTE_ZULU_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})Z$"
-SECOND_ZULU_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z$"
-SPACED_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+MINUTE_ZULU_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})Z\z"
+SECOND_ZULU_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z\z"
+SPACED_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def na_to_null(col: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col, days
 from cohortkit.functions.parse import SENTINEL, fold_text
 from cohortkit.functions.temporal import hours_between
+from cohortkit.operators.components import connected_components
 from cohortkit.session import reliable_checkpoint
 
 START = "encounter_start_timestamp"
@@ -118,40 +119,21 @@ def reason_frequencies(encounters_raw: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(patients_raw: DataFrame, id_col: str, link_cols: Sequence[str], max_rounds: int = 100) -> DataFrame:
-    """Connected components of ids linked by shared identifier values.
+def identity_clusters(patients_raw: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
+    """Connected components of ids linked by shared identifier values, however long the chain between them.
 
-    Min-label propagation over the bipartite graph id — (kind, value): each
-    round, every value takes the smallest label among its ids, then every id
-    the smallest label among its values. Each round is checkpointed, which cuts
-    the lineage and keeps recovery cheap if an executor is lost; the loop ends
-    when no label changes (the driver only reads one count per round).
+    Every id links to the smallest id that shares one of its values, so a value
+    shared by many ids gives one link per id and not one per pair.
     """
     ids = patients_raw.select(as_col(id_col).alias("pid")).where(_present(F.col("pid"))).distinct()
-    edge_parts = [
-        patients_raw.select(as_col(id_col).alias("pid"), F.lit(c).alias("kind"), as_col(c).alias("val"))
-        .where(_present(F.col("pid")) & _present(F.col("val")))
-        for c in link_cols
-    ]
-    edges = edge_parts[0]
-    for e in edge_parts[1:]:
-        edges = edges.unionByName(e)
-    edges = reliable_checkpoint(edges.distinct())
-    labels = reliable_checkpoint(ids.withColumn("label", F.col("pid")))
-    for _ in range(max_rounds):
-        value_min = edges.join(labels, "pid").groupBy("kind", "val").agg(F.min("label").alias("vlabel"))
-        via = edges.join(value_min, ["kind", "val"]).groupBy("pid").agg(F.min("vlabel").alias("nlabel"))
-        new = reliable_checkpoint(
-            labels.join(via, "pid", "left").select(
-                "pid", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("changed")
-            )
-        )
-        changed = new.where(F.col("changed")).count()
-        labels = new.select("pid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
+    kinds = F.array(*(F.struct(F.lit(c).alias("kind"), as_col(c).alias("val")) for c in link_cols))
+    held = reliable_checkpoint(
+        patients_raw.select(as_col(id_col).alias("pid"), F.inline(kinds)).where(_present(F.col("pid")) & _present(F.col("val"))).distinct()
+    )
+    smallest = held.groupBy("kind", "val").agg(F.min("pid").alias("first"))
+    components = connected_components(held.join(smallest, ["kind", "val"]), "pid", "first")
+    labels = ids.join(components, ids["pid"] == components["node"], "left").select("pid", F.coalesce("component", "pid").alias("label"))
+    labels = reliable_checkpoint(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("pid").alias("patient_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")

@@ -58,11 +58,11 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 def _fits(c: Column, t: str) -> Column:
     if t == "BOOLEAN":
-        return c.rlike(r"^(?i)(true|false)$")
+        return c.rlike(r"^(?i)(true|false)\z")
     if t == "BIGINT":
-        return c.rlike(r"^-?\d{1,18}$")
+        return c.rlike(r"^-?\d{1,18}\z")
     if t == "DOUBLE":
-        return c.rlike(r"^-?\d{1,18}$") | c.rlike(r"^-?\d+\.\d+$")
+        return c.rlike(r"^-?\d{1,18}\z") | c.rlike(r"^-?\d+\.\d+\z")
     if t == "DATE":
         return parse_date(c).isNotNull()
     if t == "TIMESTAMP":
@@ -101,7 +101,8 @@ def summarize_columns(tables: Mapping[str, DataFrame], lg_config_k: int = 14) ->
     All columns here are text, so mean, deviation and quartiles are null.
     ``approx_unique`` comes from a mergeable HLL sketch with 2**``lg_config_k``
     buckets (about 0.8% standard error at 14; near exact for small counts), so
-    it costs no shuffle of distinct values per column.
+    it costs no shuffle of distinct values per column. The sketch skips empty
+    text, which is added as one more value.
     """
     parts = []
     for name, df in tables.items():
@@ -111,7 +112,7 @@ def summarize_columns(tables: Mapping[str, DataFrame], lg_config_k: int = 14) ->
             aggs += [
                 F.min(c).alias(f"c{i}_min"),
                 F.max(c).alias(f"c{i}_max"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"c{i}_ndv"),
+                (F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)) + F.max(F.when(c == "", 1).otherwise(0))).alias(f"c{i}_ndv"),
                 F.count_if(c.isNull()).alias(f"c{i}_nulls"),
             ]
         row = df.agg(*aggs)

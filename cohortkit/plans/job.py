@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans.cohort import build_overdose_cohort
 from cohortkit.plans.output import output_path
 from cohortkit.plans.validate import Build, run_validation
-from cohortkit.sources.export import read_export, write_export
+from cohortkit.sources.export import export_frame, write_export
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
 from cohortkit.session import reliable_checkpoint
 
 
 def export_overdose_cohort(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the cohort as a sorted, headered CSV (replacing an earlier export) and return the written rows."""
-    path = path or output_path(spark, "overdose_cohort_csv")
-    write_export(build_overdose_cohort(spark, root), path)
-    return read_export(spark, path)
+    """Write the cohort as a sorted, headered CSV (replacing an earlier export) and return its rows in that order."""
+    cohort = reliable_checkpoint(build_overdose_cohort(spark, root))
+    write_export(cohort, path or output_path(spark, "overdose_cohort_csv", root))
+    return export_frame(cohort)
 
 
 def overdose_cohort_job(
@@ -35,7 +35,7 @@ def overdose_cohort_job(
     ``out_dir/overdose_cohort_csv``; both replace earlier runs. A missing cohort
     column stops the job; failing checks are reported, not raised.
     """
-    out = out_dir or output_path(spark, "overdose_cohort_job")
+    out = out_dir or output_path(spark, "overdose_cohort_job", root)
     build = Build(spark, root, spec, fmt=fmt)
     build.cohort = reliable_checkpoint(build.cohort)
     run_validation(build, f"{out}/validation")

@@ -7,8 +7,12 @@ cluster both name shared storage, so outputs survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
+from cohortkit import __version__
+
 from cohortkit.session import checkpoint_dir
 
 
@@ -19,5 +23,10 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/cohortkit-output"
 
 
-def output_path(spark: SparkSession, name: str, base: str | None = None) -> str:
-    return f"{(base or output_root(spark)).rstrip('/')}/{name}"
+def output_path(spark: SparkSession, name: str, root: str) -> str:
+    """A folder for a job's outputs over the dataset at ``root``.
+
+    Two datasets never share a folder, nor do two versions of the library.
+    """
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"

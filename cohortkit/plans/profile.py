@@ -106,7 +106,7 @@ def profile_raw_sources(spark: SparkSession, root: str, out_dir: str | None = No
     single and composite key profiles) as Parquet under ``out_dir``. Every
     table is read in full; nothing is sampled.
     """
-    out = out_dir or output_path(spark, "profile")
+    out = out_dir or output_path(spark, "profile", root)
     for name, job in REPORTS.items():
         job(spark, root).write.mode("overwrite").parquet(f"{out}/{name}")
     table_shapes(spark, root).write.mode("overwrite").parquet(f"{out}/table_shapes")

@@ -144,7 +144,8 @@ def _build(spark: SparkSession, root: str) -> Build:
 
 def expected_cohort_keys(spark: SparkSession, root: str) -> DataFrame:
     """Cohort keys recomputed from the normalized sources, independently of the build."""
-    return _build(spark, root).expected
+    sources = study(spark, root)
+    return q.expected_keys(sources.encounters, sources.patients, sources.spec)
 
 
 def _check_job(name: str):
@@ -219,4 +220,4 @@ def validate_overdose_cohort(spark: SparkSession, root: str, out_dir: str | None
     so every check reads the same rows and a lost executor recomputes nothing
     upstream of it.
     """
-    return run_validation(_build(spark, root), out_dir or output_path(spark, "validation"))
+    return run_validation(_build(spark, root), out_dir or output_path(spark, "validation", root))

@@ -49,6 +49,8 @@ def write_export(cohort: DataFrame, path: str, single_file: bool = False) -> Non
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.parse import na_to_null, parse_date, parse_timestamp
 from cohortkit.operators.cohort import assemble_cohort, cohort_parts
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
-from cohortkit.streaming.common import default_location, run_to_completion, stream_table
+from cohortkit.plans.output import output_path
+from cohortkit.streaming.common import run_to_completion, stream_table
 from cohortkit.session import reliable_checkpoint
 
 _lock = threading.Lock()
@@ -98,7 +99,7 @@ def stream_overdose_cohort(
     spark: SparkSession, root: str, location: str | None = None, spec: CohortSpec = OVERDOSE_STUDY, buckets: int = 32
 ) -> DataFrame:
     """Run the three source streams until the available input is consumed; return the current cohort."""
-    loc = location or default_location(spark, "stream_overdose_cohort", root)
+    loc = location or output_path(spark, "stream_overdose_cohort", root)
     queries = []
     for name in ("patients", "encounters", "medications"):
         rows = _normalized(name, stream_table(spark, root, name)).withColumn("bucket", patient_bucket(F.col("patient_id"), buckets))

@@ -2,44 +2,28 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.plans.output import output_path
-
 
 def stream_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw table of a dataset root as an append-only stream, rows in stored order.
 
-    The file source watches the dataset folder and admits only files whose
-    names start with the table name (``encounters.parquet``,
-    ``encounters-2025-01.parquet``, ...), so new files dropped next to it are
-    picked up as they arrive. The schema is taken from the table as it is now
+    The file source watches everything in the dataset folder whose name starts
+    with the table name (``encounters.parquet``, ``encounters-2025-01.parquet``,
+    ...), single files and folders of part files alike, so new files are picked
+    up as they arrive. The schema is taken from the table as it is now
     (all text).
     """
-    pattern = f"{name}*.{fmt}"
+    paths = f"{root.rstrip('/')}/{name}*.{fmt}"
     static = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") if fmt == "parquet" else None
-    reader = spark.readStream.option("pathGlobFilter", pattern)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
-        return reader.schema(static.schema).parquet(root)
+        return reader.schema(static.schema).parquet(paths)
     header = spark.read.option("header", True).csv(f"{root.rstrip('/')}/{name}.csv").schema
-    return reader.schema(header).option("header", True).option("escape", '"').csv(root)
-
-
-def default_location(spark: SparkSession, job: str, root: str) -> str:
-    """A per-input, per-version folder for a job's checkpoints and tables.
-
-    Two datasets never share state, and state written by another library
-    version is never resumed.
-    """
-    from cohortkit import __version__
-
-    tag = hashlib.sha1(f"{root.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
-    return output_path(spark, f"{job}/{tag}")
+    return reader.schema(header).option("header", True).option("escape", '"').csv(paths)
 
 
 def run_to_completion(*queries: StreamingQuery) -> None:

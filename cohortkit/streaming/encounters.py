@@ -17,7 +17,8 @@ from cohortkit.functions.columns import days
 from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.operators.asof import asof_lookup
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
-from cohortkit.streaming.common import default_location, run_to_completion, stream_table
+from cohortkit.plans.output import output_path
+from cohortkit.streaming.common import run_to_completion, stream_table
 
 START = "encounter_start_timestamp"
 
@@ -43,7 +44,7 @@ def stream_normalize_encounters(spark: SparkSession, root: str, location: str |
     micro-batch atomically with the source offsets, so a restart neither loses
     nor repeats rows. Returns the table as written.
     """
-    loc = location or default_location(spark, "stream_normalize_encounters", root)
+    loc = location or output_path(spark, "stream_normalize_encounters", root)
     rows = _project(stream_table(spark, root, "encounters")).dropDuplicates()
     q = (
         rows.writeStream.format("parquet")
@@ -65,7 +66,7 @@ def stream_daily_overdose_counts(spark: SparkSession, root: str, location: str |
     re-emitted in full each trigger. The result has one row per calendar day, so
     rewriting it whole stays cheap at any data size.
     """
-    loc = location or default_location(spark, "stream_daily_overdose_counts", root)
+    loc = location or output_path(spark, "stream_daily_overdose_counts", root)
     rows = _project(stream_table(spark, root, "encounters")).where(
         (F.col("encounter_reason") == F.lit(spec.reason)) & F.col(START).isNotNull() & F.col("encounter_id").isNotNull()
     )
@@ -149,7 +150,7 @@ def stream_prior_overdose_alerts(spark: SparkSession, root: str, location: str |
     batch that touched it, so a late earlier encounter re-emits the alerts it
     changes. Returns the current alerts.
     """
-    loc = location or default_location(spark, "stream_prior_overdose_alerts", root)
+    loc = location or output_path(spark, "stream_prior_overdose_alerts", root)
     rows = _project(stream_table(spark, root, "encounters")).where(
         (F.col("encounter_reason") == F.lit(spec.reason)) & F.col(START).isNotNull() & F.col("encounter_id").isNotNull()
     ).select("patient_id", "encounter_id", START)
