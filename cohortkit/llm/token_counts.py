@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import read_table
 from cohortkit.llm.tokens import tokenizer_file, word_tokenizer
+from cohortkit.session import reliable_checkpoint
 
 #: Lengths summed together before the running totals, so that no window holds all lengths.
 STEP = 1024
@@ -31,7 +32,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text_col: str = "text") ->
         encode = word_tokenizer(tokenizer).encode
         return pd.Series([len(encode(t or "")) // 4 for t in texts], dtype="int64")
 
-    counts = docs.select(tokens(text_col).alias("length")).groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    counts = reliable_checkpoint(docs.select(tokens(text_col).alias("length")).groupBy("length").agg(F.count(F.lit(1)).alias("documents")))
     counts = counts.withColumn("step", F.floor(F.col("length") / STEP)).withColumn("tokens", F.col("length") * F.col("documents"))
     steps = counts.groupBy("step").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     longer = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-MOST_WORDS = 1_000_000
+#: Some 80 MB per Python worker.
+MOST_WORDS = 400_000
 SEPARATOR = "\x01"
 #: Punctuation that closes a word becomes a word of its own.
 CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
