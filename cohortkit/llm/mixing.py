@@ -14,7 +14,7 @@ from cohortkit.llm.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def mix_sources(docs: DataFrame, shard_words: int = 2**27, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mix_sources(docs: DataFrame, shard_words: int = 2**22, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
     See :func:`allot_documents` for what is taken. Each shard is one partition,
@@ -36,7 +36,7 @@ def allot_documents(
     weights: Sequence[float] = (1, 2, 3),
     most: float = 3,
     blocks: int = 2**16,
-    shard_words: int = 2**27,
+    shard_words: int = 2**22,
     tolerance: float = 0.002,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -58,7 +58,9 @@ def allot_documents(
     dealt twice in a round, and equal inputs give equal mixes.
 
     Only totals per source and per block reach the driver: at most ``blocks``
-    plus 256 per source, however large the corpus.
+    plus 256 per source, however large the corpus. Shards hold ``shard_words``
+    words, or more in a corpus that would have over a sixteenth as many shards
+    as blocks.
 
     Returns ``row`` (the input row), ``size``, ``source_size``, ``target``,
     ``taken`` and ``draws`` (an array of shard and words). A null text has size
@@ -88,7 +90,7 @@ def allot_documents(
         held[number][block] = words
     rng = np.random.default_rng(seed)
     due = [draw_blocks(h, t, tolerance, rng) for h, t in zip(held, targets.tolist(), strict=True)]
-    shards = max(1, math.ceil(sizes.sum() / shard_words))
+    shards = max(1, min(blocks // 16, math.ceil(sizes.sum() / shard_words)))
     dealt: dict[tuple[int, int], list[tuple[int, float]]] = {}
     for number, (draws, per_shard) in enumerate(zip(due, split_quotas([len(d) for d in due], shards, rng).T, strict=True)):
         for (block, part), shard in zip(draws, np.repeat(np.arange(shards), per_shard).tolist(), strict=True):
