@@ -19,7 +19,7 @@ from cohortkit.functions.temporal import age_in_years, epoch_seconds
 from cohortkit.operators.asof import asof_lookup
 from cohortkit.operators.intervals import active_counts, active_pairs
 from cohortkit.spec import CohortSpec
-from cohortkit.session import reliable_checkpoint
+from cohortkit.session import stored_table
 
 KEYS = ["patient_id", "encounter_id"]
 EVENT_COLUMNS = [
@@ -45,6 +45,7 @@ COHORT_COLUMNS = [
     "readmission_30_day_ind",
     "first_readmission_timestamp",
 ]
+SELECTION_STEPS = ["recorded", "overdose", "after_cutoff", "known_birthdate", "adult", "age_band"]
 START = "encounter_start_timestamp"
 STOP = "encounter_stop_timestamp"
 
@@ -90,9 +91,59 @@ def age_band(pool: DataFrame, spec: CohortSpec) -> DataFrame:
     return pool.where(F.col("age_at_visit").between(spec.min_age, spec.max_age))
 
 
+def selection_steps(encounters: DataFrame, patients: DataFrame, spec: CohortSpec) -> DataFrame:
+    """Encounters and patients left after each step of the selection, one row per step.
+
+    Every encounter key gets the number of the last step that one of its rows
+    reaches, so a step's count is the number of keys at or beyond it. Keys are
+    summed up per patient first, which leaves one small row per task to combine.
+    """
+    known = F.col("patient_id").isNotNull() & F.col("encounter_id").isNotNull()
+    overdose = F.coalesce(F.col("encounter_reason") == F.lit(spec.reason), F.lit(False))
+    recorded = encounters.where(known).select(*KEYS, F.when(overdose, 2).otherwise(1).alias("reached"))
+    age = F.col("age_at_visit")
+    in_step = F.when(age.isNull(), 3).when(age < spec.min_age, 4).when(age > spec.max_age, 5).otherwise(6)
+    qualifying = qualifying_encounters(encounters, spec).where(known)
+    selected = qualifying.select(*KEYS, F.lit(3).alias("reached")).unionByName(
+        attach_age(qualifying, patients).select(*KEYS, in_step.alias("reached"))
+    )
+    numbers = range(1, len(SELECTION_STEPS) + 1)
+    totals = (
+        recorded.unionByName(selected)
+        .groupBy(*KEYS)
+        .agg(F.max("reached").alias("reached"))
+        .groupBy("patient_id")
+        .agg(*[F.count_if(F.col("reached") >= n).alias(f"keys_{n}") for n in numbers])
+        .agg(
+            *[F.coalesce(F.sum(f"keys_{n}"), F.lit(0)).alias(f"encounters_{n}") for n in numbers],
+            *[F.count_if(F.col(f"keys_{n}") > 0).alias(f"patients_{n}") for n in numbers],
+        )
+    )
+    rows = [
+        F.struct(
+            F.lit(n).alias("step"),
+            F.lit(name).alias("step_name"),
+            F.col(f"encounters_{n}").alias("encounters"),
+            F.col(f"patients_{n}").alias("patients"),
+            (F.col(f"encounters_{max(1, n - 1)}") - F.col(f"encounters_{n}")).alias("removed_encounters"),
+        )
+        for n, name in zip(numbers, SELECTION_STEPS, strict=True)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 # --- medications ------------------------------------------------------------------------------
 
 
+def medications_of(cohort: DataFrame, medications: DataFrame) -> DataFrame:
+    """The medications of the patients in ``cohort``, stored once.
+
+    A study's patients are few among all patients. Only their rows are
+    deduplicated and counted, and the full table is scanned a single time.
+    """
+    return stored_table(medications.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi"))
+
+
 def active_medications(cohort: DataFrame, medications: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Every (index row, medication) pair where the medication is active on the index start date.
 
@@ -174,6 +225,7 @@ def medication_features(cohort: DataFrame, medications: DataFrame, spec: CohortS
     (possible only with conflicting source rows) needs the union of several
     days' active sets, so those keys alone go through the exact pair path.
     """
+    medications = medications_of(cohort, medications)
     span = cohort.groupBy(*KEYS).agg(F.min(F.to_date(START)).alias("__d"), F.max(F.to_date(START)).alias("__d2"))
     single = span.where(F.col("__d") == F.col("__d2")).select(*KEYS, "__d")
     multi = span.where(F.col("__d") != F.col("__d2")).select(*KEYS)
@@ -356,16 +408,16 @@ class CohortParts:
     spec: CohortSpec
 
     def materialized(self) -> CohortParts:
-        """The same parts with the follow-up pool computed once and checkpointed.
+        """The same parts with the follow-up pool computed once and stored.
 
         The pool (and the index rows filtered from it) is read by the medication
         features, both as-of lookups and the final join. It is a small share of
-        the encounters, so one reliable checkpoint in the session's
+        the encounters, so one copy in the session's
         ``spark.checkpoint.dir`` is cheap, spares every consumer the
         normalize-select-join chain, and cuts the lineage a lost executor
         would otherwise replay.
         """
-        pool = reliable_checkpoint(self.pool)
+        pool = stored_table(self.pool)
         return CohortParts(
             self.encounters, self.medications, self.patients, self.qualifying, self.aged, pool, age_band(pool, self.spec), self.spec
         )

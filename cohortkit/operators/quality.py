@@ -18,7 +18,7 @@ from cohortkit.functions.columns import contains_any, ntz
 from cohortkit.functions.parse import is_sentinel_variant
 from cohortkit.functions.temporal import age_in_years
 from cohortkit.operators.cohort import KEYS, START, STOP
-from cohortkit.operators.intervals import active_counts
+from cohortkit.operators.intervals import active_pairs
 from cohortkit.spec import CohortSpec
 
 FLAGS = ["death_at_visit_ind", "current_opioid_ind", "readmission_90_day_ind", "readmission_30_day_ind"]
@@ -229,22 +229,32 @@ def death_flag(cohort: DataFrame, patients: DataFrame, encounters: DataFrame, co
 
 
 def keyword_hits(cohort: DataFrame, medications: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Cohort keys with an active keyword medication on some row's start date (pair-free)."""
+    """Cohort keys with an active keyword medication on some row's start date.
+
+    The build counts medications by day; this pairs days with intervals instead,
+    so that a fault in the one shows against the other. Both sides are distinct
+    per patient, which bounds the pairs by the calendar.
+    """
     rows = cohort.select(*KEYS, F.to_date(START).alias("__d"))
-    meds = medications.where(contains_any("medication_description", spec.keywords))
-    counts = active_counts(rows, "__d", "patient_id", [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
-    return rows.join(counts.where(F.col("n") > 0), ["patient_id", "__d"], "inner").select(*KEYS).distinct()
+    start, stop = "medication_start_date", "medication_stop_date"
+    meds = medications.where(contains_any("medication_description", spec.keywords)).select("patient_id", start, stop)
+    meds = meds.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi").distinct()
+    days = rows.select("patient_id", "__d").distinct()
+    active = active_pairs(days, meds, "patient_id", F.col("__d"), start, stop).select("patient_id", "__d").distinct()
+    return rows.join(active, ["patient_id", "__d"], "left_semi").select(*KEYS).distinct()
 
 
 def opioid_flag(cohort: DataFrame, medications: DataFrame, spec: CohortSpec, corrected: bool = False) -> DataFrame:
     """Opioid flag set without an active keyword medication (and, corrected, the reverse too)."""
-    hits = keyword_hits(cohort, medications, spec).withColumn("__hit", F.lit(1))
     flag = F.col("current_opioid_ind")
     if corrected:
+        hits = keyword_hits(cohort, medications, spec).withColumn("__hit", F.lit(1))
         j = cohort.join(hits, KEYS, "left")
         cond = ~flag.eqNullSafe(F.coalesce(F.col("__hit"), F.lit(0)))
         return j.where(cond).select(*KEYS, "current_opioid_ind", F.lit("opioid_false_pos").alias("violation_code"))
     flagged = cohort.where(flag == 1)
+    keys = flagged.select(*KEYS).distinct()
+    hits = keyword_hits(cohort.join(keys, KEYS, "left_semi"), medications, spec)
     return flagged.join(hits, KEYS, "left_anti").select(*KEYS, "current_opioid_ind", F.lit("opioid_false_pos").alias("violation_code"))
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col
 from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.functions.temporal import minutes_between
-from cohortkit.operators.cohort import START, active_medication_counts_by_day
+from cohortkit.operators.cohort import START, active_medication_counts_by_day, medications_of
 from cohortkit.operators.intervals import active_counts
 from cohortkit.spec import CohortSpec
 
+#: Text of a charge: digits with at most two decimals.
+AMOUNT = r"^-?\d+(\.\d{1,2})?\z"
+
 
 def _rate(n: str, d: str):
     return F.try_divide(F.col(n).cast("double"), F.col(d).cast("double"))
@@ -89,35 +92,77 @@ def patient_summary(cohort: DataFrame) -> DataFrame:
     )
 
 
-def top_descriptions(cohort: DataFrame, medications: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` medication descriptions active at the most index encounters.
+def description_use(cohort: DataFrame, medications: DataFrame) -> DataFrame:
+    """Distinct (description, patient_id, encounter_id, day) where a medication of that description is active.
 
     No (encounter, medication) pairs are formed. For each patient, its index
     days are combined with its distinct descriptions, a product bounded by the
     calendar and the drug vocabulary rather than by the number of medication
     rows; the day counter then tells, per (patient, description, day), whether
     any medication of that description is active. Active entries are joined
-    back to the index encounters of that day and counted per description; the
-    top ``k`` is a bounded take-ordered, not a full sort.
+    back to the index encounters of that day.
     """
-    index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("__d")).distinct()
-    meds = medications.where(F.col("medication_description").isNotNull()).select(
-        "patient_id", "medication_description", "medication_start_date", "medication_stop_date"
-    )
-    descs = meds.select("patient_id", "medication_description").distinct()
-    points = index.select("patient_id", "__d").distinct().join(descs, "patient_id")
+    index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("day")).distinct()
+    meds = medications_of(index, medications.where(F.col("medication_description").isNotNull()))
+    descriptions = meds.select("patient_id", "medication_description").distinct()
+    points = index.select("patient_id", "day").distinct().join(descriptions, "patient_id")
     keys = ["patient_id", "medication_description"]
-    active = active_counts(points, "__d", keys, [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
-    hits = active.where(F.col("n") > 0).join(index, ["patient_id", "__d"])
-    counts = hits.groupBy("medication_description").agg(
+    active = active_counts(points, "day", keys, [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
+    return active.where(F.col("n") > 0).drop("n").join(index, ["patient_id", "day"])
+
+
+def top_descriptions(cohort: DataFrame, medications: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` medication descriptions active at the most index encounters."""
+    counts = description_use(cohort, medications).groupBy("medication_description").agg(*_use_counts())
+    order = [F.col("encounter_count").desc(), F.col("medication_description").asc()]
+    return counts.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "medication_description", "encounter_count", "patient_count"
+    )
+
+
+def descriptions_by_year(cohort: DataFrame, medications: DataFrame) -> DataFrame:
+    """Every medication description active at index encounters of a year, ranked within the year."""
+    use = description_use(cohort, medications).withColumn("year", F.year("day"))
+    counts = use.groupBy("year", "medication_description").agg(*_use_counts())
+    in_year = Window.partitionBy("year").orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc())
+    return counts.select(
+        "year", F.row_number().over(in_year).alias("rank"), "medication_description", "encounter_count", "patient_count"
+    ).orderBy("year", "rank")
+
+
+def _use_counts():
+    return [
         F.count_distinct("patient_id", "encounter_id").alias("encounter_count"),
         F.count_distinct("patient_id").alias("patient_count"),
-    )
-    top = counts.orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc()).limit(k)
-    w = Window.orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "medication_description", "encounter_count", "patient_count"
-    )
+    ]
+
+
+def care_costs(cohort: DataFrame, encounters: DataFrame, medications: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Encounter, medication and procedure charges per index encounter, exact to the cent.
+
+    Takes the raw tables. Copies of an encounter are one charge, the largest;
+    repeated medication and procedure rows count once. Charges are limited to
+    the index encounters before rows are compared for repeats. Text that is no
+    amount adds nothing.
+    """
+    keys = cohort.select("patient_id", "encounter_id").distinct()
+
+    def charges(raw: DataFrame, encounter: str, amount: str) -> DataFrame:
+        rows = raw.withColumns({"patient_id": F.col("PATIENT"), "encounter_id": F.col(encounter)})
+        rows = rows.join(keys, ["patient_id", "encounter_id"], "left_semi").distinct()
+        value = F.when(F.col(amount).rlike(AMOUNT), F.col(amount).try_cast("decimal(18,2)"))
+        return rows.withColumn("charge", value).groupBy("patient_id", "encounter_id")
+
+    costs = {
+        "encounter_cost": charges(encounters.select("PATIENT", "Id", "COST"), "Id", "COST").agg(F.max("charge").alias("encounter_cost")),
+        "medication_cost": charges(medications, "ENCOUNTER", "TOTALCOST").agg(F.sum("charge").alias("medication_cost")),
+        "procedure_cost": charges(procedures, "ENCOUNTER", "COST").agg(F.sum("charge").alias("procedure_cost")),
+    }
+    out = keys
+    for name, cost in costs.items():
+        out = out.join(cost, ["patient_id", "encounter_id"], "left")
+        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("decimal(18,2)"))
+    return out.withColumn("total_cost", sum(map(F.col, costs), F.lit(0)).cast("decimal(18,2)"))
 
 
 def medication_burden(encounters: DataFrame, medications: DataFrame, spec: CohortSpec) -> DataFrame:

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import contains_any
 from cohortkit.operators import cohort as ops
+from cohortkit.session import stored_table
 from cohortkit.sources.normalize import load_normalized
 from cohortkit.sources.tables import RawSources
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
@@ -75,15 +77,14 @@ def count_active_medications(spark: SparkSession, root: str) -> DataFrame:
 def opioid_medication_matches(spark: SparkSession, root: str) -> DataFrame:
     """Active medications whose description names a study keyword."""
     p = study(spark, root)
-    meds = p.medications.where(_keyword(p.spec))
+    meds = p.medications.where(contains_any("medication_description", p.spec.keywords))
     return ops.opioid_matches(ops.active_medications(p.cohort, meds), p.spec)
 
 
 def opioid_flags(spark: SparkSession, root: str) -> DataFrame:
     """Index encounters with at least one active keyword medication."""
     p = study(spark, root).materialized()
-    feats = ops.medication_features(p.cohort, p.medications, p.spec)
-    return feats.where(F.col("current_opioid_ind") == 1).select(*ops.KEYS, F.lit(1).alias("current_opioid_ind"))
+    return _flagged(ops.medication_features(p.cohort, p.medications, p.spec))
 
 
 def first_readmission(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +123,40 @@ def build_overdose_cohort(spark: SparkSession, root: str, spec: CohortSpec = OVE
     return ops.assemble_cohort(study(spark, root, spec))
 
 
-def _keyword(spec: CohortSpec):
-    from cohortkit.functions.columns import contains_any
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and patients left after each selection step."""
+    p = study(spark, root)
+    return ops.selection_steps(p.encounters, p.patients, p.spec)
+
 
-    return contains_any("medication_description", spec.keywords)
+def study_relations(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_STUDY) -> DataFrame:
+    """Register every stage of the study as a temporary view and count the rows of each.
+
+    The views stay in the caller's session and replace others of the same name.
+    """
+    p = study(spark, root, spec).materialized()
+    active = ops.active_medications(p.cohort, p.medications)
+    features = stored_table(ops.medication_features(p.cohort, p.medications, spec))
+    relations = {
+        "encounters": p.encounters,
+        "medications": p.medications,
+        "patients": p.patients,
+        "qualifying_encounters": p.qualifying,
+        "patient_age_at_visit": p.aged,
+        "all_patients": p.pool,
+        "cohort": p.cohort,
+        "opioids_list": spark.createDataFrame([(k,) for k in spec.keywords], "opioid_token string"),
+        "current_meds": active,
+        "current_meds_agg": ops.count_active_medications(features),
+        "current_opioids": ops.opioid_matches(active, spec),
+        "current_opioids_agg": _flagged(features),
+        "readmissions": ops.first_readmission(p.cohort, p.pool, spec),
+        "overdose_cohort": stored_table(ops.assemble_cohort(p)),
+    }
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM {name}" for name in relations))
+
+
+def _flagged(features: DataFrame) -> DataFrame:
+    return features.where(F.col("current_opioid_ind") == 1).select(*ops.KEYS, F.lit(1).alias("current_opioid_ind"))

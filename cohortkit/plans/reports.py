@@ -41,6 +41,18 @@ def top_active_medications(spark: SparkSession, root: str) -> DataFrame:
     return rep.top_descriptions(p.cohort, p.medications)
 
 
+def top_active_medications_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The descriptions active at index encounters, ranked within each year."""
+    p = study(spark, root)
+    return rep.descriptions_by_year(p.cohort, p.medications)
+
+
+def overdose_care_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What each index encounter cost: its own, its medications' and its procedures' charges."""
+    raw = RawSources(spark, root)
+    return rep.care_costs(study(spark, root).materialized().cohort, raw.encounters, raw.medications, raw.procedures)
+
+
 def active_medications_all_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Active medication count and opioid flag at every encounter."""
     p = study(spark, root)

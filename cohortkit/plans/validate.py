@@ -10,7 +10,7 @@ from cohortkit.operators import quality as q
 from cohortkit.plans.cohort import study
 from cohortkit.plans.output import output_path
 from cohortkit.sources.normalize import ENCOUNTER_COLUMNS, MEDICATION_COLUMNS, PATIENT_COLUMNS
-from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
+from cohortkit.spec import OPIOID_ABUSE_STUDY, OVERDOSE_STUDY, CohortSpec
 from cohortkit.session import reliable_checkpoint
 
 # The row-level checks, in report order.
@@ -131,13 +131,13 @@ class Build:
         return out
 
 
-def _build(spark: SparkSession, root: str) -> Build:
+def _build(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_STUDY) -> Build:
     """A build whose cohort is computed once and checkpointed, since checks read it several times.
 
     The checkpoint goes to the session's ``spark.checkpoint.dir`` (shared storage
     on a cluster) and cuts the lineage each check would otherwise replay.
     """
-    build = Build(spark, root)
+    build = Build(spark, root, spec)
     build.cohort = reliable_checkpoint(build.cohort)
     return build
 
@@ -221,3 +221,14 @@ def validate_overdose_cohort(spark: SparkSession, root: str, out_dir: str | None
     upstream of it.
     """
     return run_validation(_build(spark, root), out_dir or output_path(spark, "validation", root))
+
+
+def cohort_for_spec(spark: SparkSession, root: str, spec: CohortSpec = OPIOID_ABUSE_STUDY, out_dir: str | None = None) -> DataFrame:
+    """The cohort of any study, checked under its own parameters.
+
+    The verdicts, violations and legend go to ``out_dir``, by default a folder of
+    this dataset and study.
+    """
+    build = _build(spark, root, spec)
+    run_validation(build, out_dir or output_path(spark, "study_validation", f"{root.rstrip('/')}|{spec}"))
+    return build.cohort

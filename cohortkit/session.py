@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder as Parquet, and read from there.
+
+    Like :func:`reliable_checkpoint`, but the size of the result is known to the
+    planner, which can then broadcast it when it is small and shuffle it when not.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,3 +33,6 @@ class CohortSpec:
 
 
 OVERDOSE_STUDY = CohortSpec()
+OPIOID_ABUSE_STUDY = CohortSpec(
+    reason="Opioid abuse (disorder)", min_age=15, max_age=64, keywords=("Buprenorphine", "methadone", "naloxone")
+)
