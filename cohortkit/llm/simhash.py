@@ -22,7 +22,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 #: A fingerprint's four quarters of 16 bits; the numbers of set bits in them name its tile.
 QUARTERS = 4
-TILE_ROWS = 2048
+#: Python gets up to 10,000 pairs of tiles at once, so this many 8-byte rows keep a batch near 40 MB.
+TILE_ROWS = 256
 #: For every byte position and value, the bits set in it, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float32)
 
