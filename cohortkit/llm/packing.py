@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table, stored
+from cohortkit.llm.tables import read_table, stored, use_small_batches
 from cohortkit.llm.tokens import tokenizer_file, word_tokenizer
 
 LENGTH = 4096
@@ -19,6 +19,8 @@ OPEN_WINDOWS = 64
 END_ID = 2
 #: Tasks whose last, partly filled windows are merged in one task.
 MERGED_TASKS = 256
+#: Pieces returned at once, with 16 KB of ids each at most.
+BATCH_PIECES = 256
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -130,6 +132,7 @@ def pack_documents(
         windows = (part for w in pack_pieces(pieces, length, most_open) for part in _powers_of_two(w, length))
         yield from _rows(windows, 1, 0, keep_ids)
 
+    use_small_batches(docs.sparkSession)
     packed = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(first, PIECE + ", partial boolean"))
     partial = packed.where("partial").drop("partial")
     tasks = 1 + packed.sparkSession.sparkContext.defaultParallelism // MERGED_TASKS
@@ -171,7 +174,7 @@ def _rows(windows: Iterator[Window], step: int, full: int, keep_ids: bool) -> It
             size = p.size
             rows.append((p.doc_id, p.start, size, crc32(p.ids), p.doc_tokens, sequence, offset, p.ids if keep_ids or partial else None, partial))
             offset += size
-        if len(rows) >= 1000:
+        if len(rows) >= BATCH_PIECES:
             yield batch()
             rows.clear()
     if rows:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table
+from cohortkit.llm.tables import read_table, use_small_batches
 from cohortkit.session import reliable_checkpoint
 
 MAX_LABELLED = 20_000
@@ -43,6 +43,7 @@ def score_quality(
     Labels that are null or name no document are ignored. Without labels of both
     kinds there is no evidence and every quality is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     weights = _fit(docs, labels, max_labelled, id_col, text_col, label_col)
     names = [f"level{k}" for k in range(len(levels))]
     rows = docs.select(

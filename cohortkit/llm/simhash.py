@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.bitmaps import may_hold, with_bits
 from cohortkit.llm.skew import repeat_by_salt, salt_bit, salt_of
-from cohortkit.llm.tables import read_table
+from cohortkit.llm.tables import read_table, use_small_batches
 from cohortkit.operators.components import connected_components
 from cohortkit.session import reliable_checkpoint
 
@@ -45,6 +45,7 @@ def near_duplicate_groups(
     any other. Null ids never name a component unless it has no other id. Rows
     that share an id each get their own fingerprint.
     """
+    use_small_batches(docs.sparkSession)
     marks = docs.select(F.col(id_col).alias("doc_id"), fingerprint_of(shingle_words)(text_col).alias("mark"))
     marks = reliable_checkpoint(marks)
     distinct = reliable_checkpoint(

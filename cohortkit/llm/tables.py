@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.session import checkpoint_dir
 
 
+#: Text that Python workers get at once. Spark's default of 64 MB is held several times over, on both sides.
+BATCH_BYTES = "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a size of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
