@@ -140,7 +140,8 @@ def _evidence(weights: dict):
         x = np.array([features(t) for t in texts])
         return pd.Series(np.clip(_expand(x, weights) @ weights["w"] - base, -20, 20))
 
-    return evidence
+    # Spark repeats a deterministic UDF below filters that it derives from later ones.
+    return evidence.asNondeterministic()
 
 
 def _place_priors(rows: DataFrame, names: list[str], base: float) -> DataFrame:

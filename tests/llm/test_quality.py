@@ -47,3 +47,9 @@ def test_odd_rows_clashing_columns_and_missing_labels(spark):
     kept = keep_good(docs, labels.limit(0))
     assert kept.columns == docs.columns and kept.count() == len(rows)
     assert keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_every_text_is_read_by_python_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    kept = keep_good(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
