@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_col, days
-from cohortkit.functions.parse import SENTINEL, fold_text
+from cohortkit.functions.parse import SENTINEL, fold_text, parse_date, parse_timestamp
 from cohortkit.functions.temporal import hours_between
 from cohortkit.operators.components import connected_components
 from cohortkit.session import reliable_checkpoint
@@ -180,3 +180,26 @@ def episodes(pool: DataFrame, gap_days: int) -> DataFrame:
         F.count(F.lit(1)).alias("encounter_count"),
         F.min(F.struct("s", "encounter_id")).getField("encounter_id").alias("first_encounter_id"),
     ).select("patient_id", "episode_start", "episode_end", "encounter_count", "first_encounter_id")
+
+
+def with_faults(rows: DataFrame, patients: DataFrame, start: str = "START", stop: str | None = "STOP", times: bool = True) -> DataFrame:
+    """``rows`` plus ``reasons``: why a record cannot be right, joined by commas, or null for a clean one.
+
+    ``times`` says whether the table records times of day or dates only. A
+    comparison with a missing value never counts as a fault. Patients are first
+    reduced to one small row each, so a patient's records are never multiplied.
+    """
+    lives = patients.where(_present(F.col("Id"))).groupBy(F.col("Id").alias("__id")).agg(
+        F.min(parse_date("BIRTHDATE")).alias("__born"), F.max(parse_date("DEATHDATE")).alias("__died")
+    )
+    parse = parse_timestamp if times else lambda c: parse_date(c).cast("timestamp_ntz")
+    began, day = parse(start), parse(start).cast("date")
+    faults = {
+        "after_death": day > F.col("__died"),
+        "before_birth": day < F.col("__born"),
+        "no_start": began.isNull(),
+        "stop_before_start": parse(stop) < began if stop else F.lit(False),
+        "unknown_patient": F.col("__id").isNull(),
+    }
+    reasons = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
+    return rows.join(lives, rows["PATIENT"] == F.col("__id"), "left").select(*(rows[c] for c in rows.columns), F.nullif(reasons, F.lit("")).alias("reasons"))

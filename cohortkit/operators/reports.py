@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col
 from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.functions.temporal import minutes_between
-from cohortkit.operators.cohort import START, active_medication_counts_by_day, medications_of
+from cohortkit.operators.cohort import START, STOP, active_medication_counts_by_day, medications_of
 from cohortkit.operators.intervals import active_counts
 from cohortkit.spec import CohortSpec
 
@@ -226,3 +226,45 @@ def stay_quantiles(encounters_raw: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("__q")[1].cast("double").alias("p90_minutes"),
         F.col("__q")[2].cast("double").alias("p99_minutes"),
     )
+
+
+def readmission_survival(cohort: DataFrame, opioids: DataFrame, pool: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of staying free of another overdose, with and without active opioids.
+
+    Every patient counts once, from the stop of the first index encounter until
+    the next overdose, death or the end of the records. The curve is computed
+    from one count per group and day, so its size does not grow with the cohort.
+    """
+    earliest = F.struct(START, "encounter_id", F.col(STOP).isNull().alias("open"), F.col(STOP).alias("stop"))
+    subjects = cohort.groupBy("patient_id").agg(F.min(earliest).alias("index")).select("patient_id", "index.encounter_id", "index.stop").where("stop is not null")
+    again = (
+        subjects.join(pool.select("patient_id", F.col("encounter_id").alias("next_id"), F.col(START).alias("next")), "patient_id")
+        .where("next > stop and next_id <> encounter_id")
+        .groupBy("patient_id")
+        .agg(F.min("next").cast("date").alias("event"))
+    )
+    deaths = patients.join(subjects, "patient_id", "left_semi").groupBy("patient_id").agg(F.min("deathdate").alias("died"))
+    ended = encounters.agg(F.max(START).cast("date").alias("ended"))
+    censored = F.least("died", "ended")
+    had_event = F.col("event").isNotNull() & (F.col("event") <= censored)
+    days = (
+        subjects.join(again, "patient_id", "left")
+        .join(deaths, "patient_id", "left")
+        .join(opioids, ["patient_id", "encounter_id"], "left")
+        .crossJoin(F.broadcast(ended))  # one row
+        .select(
+            F.coalesce("current_opioid_ind", F.lit(0)).alias("current_opioid_ind"),
+            F.greatest(F.datediff(F.when(had_event, F.col("event")).otherwise(censored), F.col("stop").cast("date")), F.lit(0)).alias("day"),
+            had_event.alias("had_event"),
+        )
+        .groupBy("current_opioid_ind", "day")
+        .agg(F.count(F.lit(1)).alias("subjects"), F.count_if("had_event").alias("events"))
+    )
+    group = Window.partitionBy("current_opioid_ind")
+    at_risk = F.sum("subjects").over(group.orderBy(F.desc("day")))
+    return (
+        days.withColumn("at_risk", at_risk)
+        .where("events > 0")
+        .withColumn("survival", F.product(1 - F.col("events") / F.col("at_risk")).over(group.orderBy("day")))
+        .select("current_opioid_ind", "day", "at_risk", "events", "survival")
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators import audit
 from cohortkit.plans.cohort import study
+from cohortkit.plans.output import output_path
 from cohortkit.sources.tables import RawSources
 from cohortkit.spec import OVERDOSE_STUDY
 
@@ -74,3 +79,38 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def overdose_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's adult overdose encounters chained into episodes of repeat visits."""
     return audit.episodes(study(spark, root).pool, OVERDOSE_STUDY.long_window_days)
+
+
+#: Per event table: its start and stop columns, whether they hold times, and the column that names the encounter.
+EVENT_TABLES = {
+    "allergies": ("START", "STOP", False, "ENCOUNTER"),
+    "encounters": ("START", "STOP", True, "Id"),
+    "medications": ("START", "STOP", False, "ENCOUNTER"),
+    "procedures": ("DATE", None, True, "ENCOUNTER"),
+}
+
+
+def quarantine_source_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Split the event tables into clean and rejected rows, and return the rejected ones with their reasons.
+
+    Each table is read and written once, to ``<out_dir>/<table>/rejected=true``
+    with the reasons and ``.../rejected=false``. ``out_dir`` must not hold an
+    earlier split; by default every run gets a folder of its own.
+    """
+    src = RawSources(spark, root)
+    out = out_dir or f"{output_path(spark, 'quarantine', root)}/{uuid4().hex}"
+    rejected = []
+    for name, (start, stop, times, encounter) in EVENT_TABLES.items():
+        split = audit.with_faults(src.table(name), src.patients, start, stop, times).withColumn("rejected", F.col("reasons").isNotNull())
+        split.write.partitionBy("rejected").parquet(f"{out}/{name}")
+        written = spark.read.schema(split.schema).parquet(f"{out}/{name}").where("rejected")
+        rejected.append(
+            written.select(
+                F.lit(name).alias("table_name"),
+                F.col("PATIENT").alias("patient_id"),
+                F.col(encounter).alias("encounter_id"),
+                F.col(start).alias("start_text"),
+                "reasons",
+            )
+        )
+    return reduce(DataFrame.union, rejected)

@@ -83,7 +83,11 @@ def opioid_medication_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def opioid_flags(spark: SparkSession, root: str) -> DataFrame:
     """Index encounters with at least one active keyword medication."""
-    p = study(spark, root).materialized()
+    return opioid_flags_of(study(spark, root).materialized())
+
+
+def opioid_flags_of(p: ops.CohortParts) -> DataFrame:
+    """The keys of index encounters with an active keyword medication, and a flag of 1."""
     return _flagged(ops.medication_features(p.cohort, p.medications, p.spec))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import reports as rep
 from cohortkit.operators.model import train_and_score
-from cohortkit.plans.cohort import build_overdose_cohort, study
+from cohortkit.plans.cohort import build_overdose_cohort, opioid_flags_of, study
 from cohortkit.sources.tables import RawSources
 
 
@@ -72,3 +72,9 @@ def approx_stay_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit a 90-day readmission model on cohort features and score every index encounter."""
     return train_and_score(build_overdose_cohort(spark, root))
+
+
+def readmission_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long patients stay free of another overdose, with and without active opioids."""
+    p = study(spark, root).materialized()
+    return rep.readmission_survival(p.cohort, opioid_flags_of(p), p.pool, p.encounters, p.patients)

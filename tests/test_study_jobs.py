@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cohortkit.operators.audit import with_faults
 from cohortkit.operators.quality import opioid_flag
-from cohortkit.plans import cohort, validate
+from cohortkit.plans import audit, cohort, reference_sql, reports, validate
 from cohortkit.spec import OVERDOSE_STUDY
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
 
 def test_study_relations_answer_sql(spark, sf0001):
@@ -52,3 +53,34 @@ def test_cohort_build_counts_only_its_patients_medications(spark, sf0001):
 
     assert reads(cohort.normalize_medications(spark, sf0001))
     assert not reads(cohort.build_overdose_cohort(spark, sf0001))
+
+
+def test_survival_curve_equals_sql(spark, sf001):
+    expected = duckdb_rows(sf001, reference_sql.READMISSION_SURVIVAL_CURVE_SQL)
+    assert len(expected) > 5
+    assert_same_rows(spark_rows(reports.readmission_survival_curve(spark, sf001)), expected)
+
+
+def test_quarantine_splits_every_source_row(spark, sf0001, tmp_path):
+    rejected = audit.quarantine_source_rows(spark, sf0001, str(tmp_path))
+    assert_same_rows(spark_rows(rejected), duckdb_rows(sf0001, reference_sql.QUARANTINE_SOURCE_ROWS_SQL))
+    for name in audit.EVENT_TABLES:
+        source = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        assert_same_rows(spark_rows(spark.read.parquet(f"{tmp_path}/{name}").select(source.columns)), spark_rows(source))
+
+
+def test_every_fault_is_named(spark):
+    # Made-up patients and records.
+    patients = spark.createDataFrame([("p", "1990-01-01", "2010-01-01"), ("p", "1991-01-01", "NA"), ("NA", "1990-01-01", "NA")], "Id string, BIRTHDATE string, DEATHDATE string")
+    cases = [
+        ("p", "2000-01-01", "2000-01-01", None),
+        ("p", "2010-01-01T23:00:00Z", "NA", None),
+        ("p", "2010-01-02", "2010-01-01", "after_death,stop_before_start"),
+        ("p", "1989-12-31", None, "before_birth"),
+        ("p", "NA", "2000-01-01", "no_start"),
+        ("NA", "2000-01-01", None, "unknown_patient"),
+        (None, "soon", None, "no_start,unknown_patient"),
+    ]
+    rows = spark.createDataFrame(cases, "PATIENT string, START string, STOP string, expected string")
+    assert [r.reasons for r in with_faults(rows, patients).collect() if r.reasons != r.expected] == []
+    assert with_faults(rows, patients).count() == len(cases)
