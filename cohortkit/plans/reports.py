@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import reports as rep
+from cohortkit.operators.history import history_features
 from cohortkit.operators.model import train_and_score
 from cohortkit.plans.cohort import build_overdose_cohort, opioid_flags_of, study
 from cohortkit.sources.tables import RawSources
@@ -78,3 +79,10 @@ def readmission_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     """How long patients stay free of another overdose, with and without active opioids."""
     p = study(spark, root).materialized()
     return rep.readmission_survival(p.cohort, opioid_flags_of(p), p.pool, p.encounters, p.patients)
+
+
+def patient_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each index encounter with the patient's recorded history before it."""
+    raw = RawSources(spark, root)
+    p = study(spark, root).materialized()
+    return history_features(p.cohort, p.encounters, p.medications, raw.procedures, raw.allergies, p.spec.reason)

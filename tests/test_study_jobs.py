@@ -61,6 +61,10 @@ def test_survival_curve_equals_sql(spark, sf001):
     assert_same_rows(spark_rows(reports.readmission_survival_curve(spark, sf001)), expected)
 
 
+def test_history_features_equal_sql(spark, sf001):
+    assert_same_rows(spark_rows(reports.patient_history_features(spark, sf001)), duckdb_rows(sf001, reference_sql.PATIENT_HISTORY_FEATURES_SQL))
+
+
 def test_quarantine_splits_every_source_row(spark, sf0001, tmp_path):
     rejected = audit.quarantine_source_rows(spark, sf0001, str(tmp_path))
     assert_same_rows(spark_rows(rejected), duckdb_rows(sf0001, reference_sql.QUARANTINE_SOURCE_ROWS_SQL))
