@@ -122,12 +122,16 @@ class Build:
             checks[n] = df.withColumn(label, F.lit(n))
         return q.stack_violations(checks)
 
-    def counts(self) -> DataFrame:
-        """(check_name, violation_count) for every check, computed in one job."""
-        parts = [self.check(n).agg(F.count(F.lit(1)).alias("violation_count")).select(F.lit(n).alias("check_name"), "violation_count") for n in ALL_CHECKS]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+    def counts(self, violations: DataFrame) -> DataFrame:
+        """(check_name, violation_count) for every check that found something.
+
+        Row-level checks are counted from ``violations``, their written report, so they run once.
+        """
+        found = F.count(F.lit(1)).alias("violation_count")
+        out = violations.groupBy("check_name").agg(found)
+        for n in ALL_CHECKS:
+            if n not in ROW_CHECKS:
+                out = out.unionByName(self.check(n).agg(found).select(F.lit(n).alias("check_name"), "violation_count"))
         return out
 
 
@@ -209,7 +213,7 @@ def run_validation(build: Build, out_dir: str) -> DataFrame:
     violations.write.mode("overwrite").parquet(f"{out_dir}/violations")
     written = spark.read.parquet(f"{out_dir}/violations")
     q.legend(spark, written).write.mode("overwrite").parquet(f"{out_dir}/legend")
-    q.verdicts(spark, build.counts(), ALL_CHECKS).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    q.verdicts(spark, build.counts(written), ALL_CHECKS).write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     return spark.read.parquet(f"{out_dir}/verdicts")
 
 

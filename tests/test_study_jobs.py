@@ -88,3 +88,16 @@ def test_every_fault_is_named(spark):
     rows = spark.createDataFrame(cases, "PATIENT string, START string, STOP string, expected string")
     assert [r.reasons for r in with_faults(rows, patients).collect() if r.reasons != r.expected] == []
     assert with_faults(rows, patients).count() == len(cases)
+
+
+def test_verdicts_count_the_reported_violations(spark, sf0001, tmp_path):
+    built = cohort.age_band_cohort(spark, sf0001).select("patient_id", "encounter_id", "encounter_start_timestamp", "encounter_stop_timestamp")
+    ages = F.when(F.col("encounter_id") == built.first().encounter_id, 99).otherwise(20).cast("long").alias("age_at_visit")
+    flags = ["death_at_visit_ind", "current_opioid_ind", "readmission_90_day_ind", "readmission_30_day_ind"]
+    wrong = built.select("*", ages, F.lit(-1).cast("long").alias("count_current_meds"), *(F.lit(0).alias(c) for c in flags))
+    wrong = wrong.withColumn("first_readmission_timestamp", F.lit(None).cast("timestamp_ntz"))
+    verdicts = validate.run_validation(validate.Build(spark, sf0001, cohort=wrong), str(tmp_path))
+    found = {r.check_name: (r.status, r.violation_count) for r in verdicts.collect()}
+    assert found["check_age_range"] == ("FAIL", 1)
+    assert found["check_med_count_non_negative"] == ("FAIL", built.count())
+    assert found["check_cutoff"] == ("PASS", 0) and len(found) == len(validate.ALL_CHECKS)
