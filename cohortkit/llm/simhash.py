@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.bitmaps import may_hold, with_bits
@@ -45,9 +45,13 @@ def near_duplicate_groups(
     any other. Null ids never name a component unless it has no other id. Rows
     that share an id each get their own fingerprint.
     """
-    use_small_batches(docs.sparkSession)
-    marks = docs.select(F.col(id_col).alias("doc_id"), fingerprint_of(shingle_words)(text_col).alias("mark"))
-    marks = reliable_checkpoint(marks)
+    return _grouped(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), shingle_words, max_bits)
+
+
+def _grouped(texts: DataFrame, shingle_words: int, max_bits: int, *also: Column) -> DataFrame:
+    """The groups among the rows of ``texts`` (doc_id, text), with the columns ``also`` of each row."""
+    use_small_batches(texts.sparkSession)
+    marks = reliable_checkpoint(texts.select("doc_id", fingerprint_of(shingle_words)("text").alias("mark"), *also))
     distinct = reliable_checkpoint(
         marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.bit_or(salt_bit(salt_of("doc_id"))).alias("salts"))
     )
@@ -56,26 +60,36 @@ def near_duplicate_groups(
         "mark", "first", "salts", F.coalesce("component", "mark").alias("component")
     )
     labels = reliable_checkpoint(labels)
+    kept = marks.columns[2:]
     names = labels.groupBy("component").agg(F.min("first").alias("component_id"))
     named = repeat_by_salt(labels.join(names, "component").select("mark", "salts", "component_id"), "salts", "salt")
     return (
         marks.withColumn("salt", salt_of("doc_id"))
         .join(named, ["mark", "salt"])
-        .select("doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), "component_id")
+        .select("doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), "component_id", *kept)
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` without those that have a near duplicate of smaller id.
 
-    Rows that share an id count as one document and stay or go together.
+    Each row is judged by its own text, so a row stays if only another text
+    under the same id, or another text without an id, has such a duplicate. A
+    null id counts as larger than any other. Rows of one group that share its
+    smallest id all stay.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, **options)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = reliable_checkpoint(gone.select(F.xxhash64("doc_id").alias("gone"), F.col("doc_id").alias("gone_id")).distinct())
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    groups = _grouped(texts, shingle_words, max_bits, F.xxhash64("text").alias("version"))
+    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "version").distinct()
+    gone = gone.select(F.xxhash64("doc_id", "version").alias("gone"), F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"))
+    gone = reliable_checkpoint(gone)
     rows = with_bits(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), gone.select("gone"))
-    rows = rows.withColumn("doubtful", may_hold("bits", F.xxhash64(F.col("row")[id_col]))).select("row", "doubtful")
-    checked = rows.where("doubtful").join(gone, F.col("row")[id_col].eqNullSafe(F.col("gone_id")), "left_anti")
+    rows = rows.withColumn("version", F.xxhash64(F.col("row")[text_col]))
+    rows = rows.withColumn("doubtful", may_hold("bits", F.xxhash64(F.col("row")[id_col], "version"))).select("row", "version", "doubtful")
+    same = F.col("row")[id_col].eqNullSafe(F.col("gone_id")) & (F.col("version") == F.col("gone_version"))
+    checked = rows.where("doubtful").join(gone, same, "left_anti")
     return rows.where("not doubtful").union(checked).select("row.*")
 
 

@@ -58,6 +58,12 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert near_duplicate_groups(df.limit(0)).count() == 0 and keep_one_of_each_group(df.limit(0)).count() == 0
 
 
+def test_unique_texts_stay_whatever_shares_their_id(spark):
+    rows = [(1, "a b c"), (None, "a b c"), (None, "z y x w"), (2, "a b c"), (2, "q r s t u"), (3, "k l m n"), (None, None)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5], rows[6]], key=str)
+
+
 def test_very_large_group_of_near_copies(spark):
     text = [f"word{i}" for i in range(3000)]
     rows = [(i, " ".join([*text, f"end{i}"])) for i in range(600)]
