@@ -11,16 +11,26 @@ from cohortkit.llm.tables import read_table
 from cohortkit.session import reliable_checkpoint
 
 MIN_WORDS = 5
+#: Scripts written without spaces between words. Each of their characters counts as a word.
+UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"  # Thai, Lao, Myanmar, Khmer
+    r"\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"  # kana and Han
+)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``docs`` with repeated lines cut from their text, plus ``lines_removed``.
 
-    Lines are compared without outer spaces. A line of at least ``min_words``
-    words goes if an earlier line equals it or differs by one inserted, deleted
-    or replaced word; the earliest line, by id and position, stays. Shorter
-    lines always stay, as they are no evidence of copying. In a chain of lines
-    that each differ by one word from the one before, only the first stays.
+    Lines are compared without outer spaces. A line goes if an earlier line
+    equals it; the earliest line, by id and position, stays. A line of at least
+    ``min_words`` words also goes if an earlier one of that length differs by one
+    inserted, deleted or replaced word. In shorter lines one word is too much of
+    the meaning. In a chain of lines that each differ by one word from the one
+    before, only the first stays. Blank lines always stay, as they part paragraphs.
+
+    Where a script has no spaces between words, as in Chinese, Japanese or Thai,
+    every character counts as a word. As those say less than words do, a line
+    must also have the characters of ``min_words`` one-letter words with spaces.
 
     Lines that could have such a neighbour are found first: one edit leaves the
     first or the last half of a line intact, so a line whose halves occur
@@ -42,11 +52,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rank = (F.coalesce("id", F.lit(2**63 - 1)).cast("decimal(20,0)") * F.lit(2**31).cast("decimal(11,0)") + F.col("pos")).cast("decimal(38,0)")
     lines = lines.select("*", rank.alias("rank"), *_identity("line"), salt_of("id", "pos").alias("salt"))
 
-    words = F.split("line", " ")
+    long_enough = (F.size("words") >= min_words) & (F.length("line") >= 2 * min_words - 1)
     distinct = (
-        lines.select("h1", "h2", "rank", "salt", words.alias("words"))
-        .where(F.size("words") >= min_words)
-        .select("h1", "h2", "rank", "salt", *_half_keys("words"))
+        lines.where(F.col("line").rlike(r"[^\s\p{Z}]"))
+        .select("h1", "h2", "rank", "salt", "line", _words("line").alias("words"))
+        .select("h1", "h2", "rank", "salt", *(F.when(long_enough, k).alias(name) for name, k in zip(HALVES, _half_keys("words"), strict=True)))
         .groupBy("h1", "h2")
         .agg(
             F.min("rank").alias("first"),
@@ -78,18 +88,27 @@ def _identity(line: str) -> list[Column]:
     return [F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2")]
 
 
+def _words(line: str) -> Column:
+    """The words of a line, with every character of an unspaced script on its own."""
+    parted = F.regexp_replace(line, f"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})", " ")
+    # These characters take three bytes or more, so most lines are spared the search.
+    unspaced = (F.octet_length(line) >= F.length(line) + 2) & F.col(line).rlike(UNSPACED)
+    return F.split(F.when(unspaced, parted).otherwise(F.col(line)), " ")
+
+
 def _half_keys(words: str) -> list[Column]:
-    """Hashes of the first and last n/2 words, and of (n-1)/2 words to meet lines one word shorter."""
+    """Hashes, named by ``HALVES``, of the first and last n/2 words, and of (n-1)/2 words to meet lines one word shorter."""
     n = F.size(words)
     half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
     return [
-        F.xxhash64(F.lit(side), F.slice(words, F.lit(1) if side == 0 else n - k + 1, k)).alias(name)
-        for name, side, k in zip(HALVES, [0, 1, 0, 1], [half, half, less, less], strict=True)
+        F.xxhash64(F.lit(side), F.slice(words, F.lit(1) if side == 0 else n - k + 1, k))
+        for side, k in zip([0, 1, 0, 1], [half, half, less, less], strict=True)
     ]
 
 
 def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """(h1, h2, near=true) of the distinct lines that have an earlier neighbour one word away."""
+    distinct = distinct.where("head is not null")
     halves = distinct.select(F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("half")
     suspects = (
@@ -120,7 +139,7 @@ def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("w", 1, i - 1), F.slice("w", i + 1, n)).alias("key"))
     )
     whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("w").alias("key")))
-    variants = texts.select("h1", "rank", "head", "tail", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("w")).select(
+    variants = texts.select("h1", "rank", "head", "tail", F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("w")).select(
         "h1", "rank", F.inline(F.concat(whole, left_out))
     )
     met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
@@ -136,8 +155,8 @@ def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     inserted = variants.join(by_key, "key").select("h1", "rank", F.expr("if(place = 0, cut, whole)").alias("earliest"))
     pairs = replaced.union(inserted).where("earliest < rank").distinct()
 
-    mine = texts.select("h1", "h2", "rank", F.split("line", " ").alias("a"))
-    theirs = texts.select(F.col("rank").alias("earliest"), F.split("line", " ").alias("b"))
+    mine = texts.select("h1", "h2", "rank", _words("line").alias("a"))
+    theirs = texts.select(F.col("rank").alias("earliest"), _words("line").alias("b"))
     return (
         pairs.join(mine, ["h1", "rank"])
         .join(theirs, "earliest")

@@ -16,7 +16,7 @@ def _near(a, b):
 
 
 def _expected(rows):
-    seen, out = [], []
+    seen, exact, out = [], set(), []
     for i, text in sorted(rows, key=lambda r: r[0]):
         if text is None:
             out.append((i, None, 0))
@@ -24,8 +24,10 @@ def _expected(rows):
         kept, lines = [], text.split("\n")
         for line in lines:
             words = line.strip(" ").split(" ")
-            if len(words) < 5 or not any(_near(words, s) for s in seen):
+            repeated = line.strip(" ") in exact or len(words) >= 5 and any(_near(words, s) for s in seen)
+            if not line.strip() or not repeated:
                 kept.append(line)
+            exact.add(line.strip(" "))
             if len(words) >= 5:
                 seen.append(words)
         out.append((i, "\n".join(kept), len(lines) - len(kept)))
@@ -73,3 +75,16 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == [(1, line), (1, line), (None, "")]
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    """Made-up lines: exact repeats go at any length, one changed character only in longer lines."""
+    chinese, thai = "这个网站的所有内容均受版权保护", "สงวนลิขสิทธิ์ตามกฎหมาย"
+    first = f"Read more\n\r\n{chinese}\n{thai}\n第一章\n版权所有"
+    second = f"Read more\n\r\n{chinese.replace('站', '页')}\n{thai}\n第二章\n版权所有\nRead less"
+    rows = [(1, first), (2, second), (3, f"{chinese}保护\n \u3000\n \u3000")]
+    assert _run(spark.createDataFrame(rows, "doc_id long, text string")) == [
+        (1, first, 0),
+        (2, "\r\n第二章\nRead less", 4),
+        (3, f"{chinese}保护\n \u3000\n \u3000", 0),
+    ]
