@@ -6,9 +6,11 @@ import math
 import re
 from functools import reduce
 
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.licence_texts import PASSAGES
 from cohortkit.llm.tables import read_table
 
 #: Notices as licensors write them, by SPDX identifier. Version numbers are part of the wording.
@@ -33,6 +35,7 @@ NOTICES = [
 THRESHOLD = 0.8
 #: A word may hold inner dots and hyphens, as in "2.0" or "by-nc".
 WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
+PYTHON_WORD = WORD.replace(r"\p{L}\p{N}", "^\\W_")
 SENTENCE_END = r"\n|(?<=[.!?])\s+"
 #: Words too frequent to tell a notice from other text.
 COMMON = {"a", "all", "and", "any", "is", "of", "the", "this", "to", "under", "work"}
@@ -44,6 +47,7 @@ def scan_licences(
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
+    passages: list[tuple[str, str]] = PASSAGES,
 ) -> DataFrame:
     """Licence notices in each text: ``doc_id, licence, dice, place, notice``.
 
@@ -58,6 +62,12 @@ def scan_licences(
     t / (2 - t). It also needs that share of the notice's pairs, so a sentence
     without any of the notice's telling words (:func:`telling_words`) is out.
 
+    Licence texts and headers (``passages``) run over many sentences and lines,
+    so they are compared with every run of as many words, wherever lines end.
+    Of runs that overlap only the most similar is reported, with all sentences
+    it touches, and ``place`` is the first of them. A sentence in it that is a
+    notice by itself is reported too.
+
     Null and empty texts have no notices; repeated rows each report theirs.
     """
     known = [(k, name, word_pairs(text)) for k, (name, text) in enumerate(notices)]
@@ -91,16 +101,79 @@ def scan_licences(
         return F.struct(dice.alias("dice"), t.order.alias("order"), t.licence.alias("licence"))
 
     candidates = F.filter(templates, lambda t: F.size("pairs").between(t.least, t.most))
-    return (
+    single = (
         sentences.withColumn("pairs", F.array_distinct(pairs))
         .withColumn("best", F.array_max(F.transform(candidates, alike)))
         .where(F.col("best.dice") >= threshold)
         .select("doc_id", "best.licence", "best.dice", "place", "notice")
     )
+    if not passages:
+        return single
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return single.union(_passages(texts, passages, threshold))
+
+
+def _passages(texts: DataFrame, passages: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """The runs of words in ``texts`` (doc_id, text) that are like one of ``passages``."""
+    rows = []
+    for k, (name, text) in enumerate(passages):
+        known = [_signed_hash(p) for p in word_pairs(text)]
+        length = len(re.findall(PYTHON_WORD, text.lower())) - 1
+        rows.append((k, name, length, math.ceil(threshold / (2 - threshold) * len(known) - 1e-9), known))
+    fields = "order int, licence string, length int, least int, known array<long>"
+    table = texts.sparkSession.createDataFrame([(rows,)], f"passages array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")
+    every = F.split(F.lit(",".join(str(h) for h in sorted({h for row in rows for h in row[-1]}))), ",").cast("array<long>")
+
+    def hashed(w: Column) -> Column:
+        return F.zip_with(w, F.slice(w, 2, 2**30), lambda a, b: F.xxhash64(F.concat_ws(" ", a, b)))
+
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(f"({WORD})"))
+
+    def runs(t: Column) -> Column:
+        """Runs that start at a pair of the passage and hold enough of its pairs."""
+        hits = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: F.array_contains(t.known, F.get("pairs", i)))
+        return F.flatten(F.transform(F.array(hits), lambda h: F.filter(h, lambda at, k: F.get(h, k + t.least - 1) - at < t.length)))
+
+    def alike(t: Column, at: Column) -> Column:
+        run = F.array_distinct(F.slice("pairs", at + 1, t.length))
+        dice = 2 * F.size(F.array_intersect(run, t.known)) / (F.size(run) + F.size(t.known))
+        fields = {"unlike": -dice, "shorter": -t.length, "at": at, "order": t.order, "end": at + t.length, "licence": t.licence}
+        return F.struct(*(f.alias(name) for name, f in fields.items()))
+
+    # An array of one element stands for its words, so that they are only found once.
+    likely = (
+        texts.withColumn("pairs", F.flatten(F.transform(F.array(words(F.col("text"))), hashed)))
+        .where(F.size(F.array_intersect("pairs", every)) >= min(row[3] for row in rows))
+        .crossJoin(F.broadcast(table))  # one row
+    )
+    near = F.filter("passages", lambda t: F.size(F.array_intersect("pairs", t.known)) >= t.least)
+    found = F.flatten(F.transform(near, lambda t: F.transform(runs(t), lambda at: alike(t, at))))
+    found = F.array_sort(F.filter(found, lambda c: c.unlike <= -threshold))
+    apart = F.aggregate(
+        "found",
+        F.slice("found", 1, 0),
+        lambda best, c: F.when(F.exists(best, lambda b: (b.at < c.end) & (c.at < b.end)), best).otherwise(F.concat(best, F.array(c))),
+    )
+    sentences = F.split("text", SENTENCE_END)
+    owner = F.flatten(F.transform(sentences, lambda s, k: F.array_repeat(k, F.size(words(s)))))
+    first, last = F.get("owner", F.col("c.at")), F.get("owner", F.least(F.col("c.end"), F.size("owner") - 1))
+    notice = F.array_join(F.slice("sentences", first + 1, last - first + 1), "\n")
+    return (
+        likely.withColumn("found", found)
+        .where(F.size("found") > 0)
+        .select("doc_id", sentences.alias("sentences"), owner.alias("owner"), F.explode(apart).alias("c"))
+        .select("doc_id", "c.licence", (-F.col("c.unlike")).alias("dice"), first.alias("place"), notice.alias("notice"))
+    )
+
+
+def _signed_hash(pair: str) -> int:
+    """Spark's ``xxhash64`` of a string."""
+    return int.from_bytes(xxhash.xxh64_digest(pair.encode(), 42), "big", signed=True)
 
 
 def word_pairs(text: str) -> list[str]:
-    words = re.findall(WORD.replace(r"\p{L}\p{N}", "^\\W_"), text.lower())
+    words = re.findall(PYTHON_WORD, text.lower())
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 

@@ -1,6 +1,8 @@
 import random
 import re
+import textwrap
 
+from cohortkit.llm.licence_texts import PASSAGES
 from cohortkit.llm.licences import NOTICES, THRESHOLD, scan_licences, word_pairs
 
 
@@ -38,3 +40,20 @@ def test_matches_brute_force_on_altered_notices(spark):
 
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_and_headers_however_lines_end(spark):
+    """Every passage is found on one line, wrapped in a comment, and twice in a row; other prose has none."""
+    rows, expected = [], set()
+    for k, (name, text) in enumerate(PASSAGES):
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(text, 60))
+        for way, body in enumerate([text, f"Some first words.\n{wrapped}\nint main", f"{text}\n\n{text}"]):
+            rows.append((10 * k + way, body))
+            expected |= {(10 * k + way, name, n) for n in range(1 + (way == 2))}
+    rows.append((999, "the software is in the hands of any person and to the extent of this " * 200))
+    found = {}
+    for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), notices=NOTICES[:1]).collect():
+        if len(r.notice) > 100:
+            found.setdefault(r.doc_id, []).append((r.licence, round(r.dice, 2)))
+    assert {(i, name, n) for i, all_found in found.items() for n, (name, _) in enumerate(all_found)} == expected
+    assert all(dice == 1 for all_found in found.values() for _, dice in all_found)
