@@ -59,7 +59,7 @@ class WordTokenizer:
         found = list(map(self.known.get, words))
         if None in found:
             new = self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-            found = [ids or new[w] for w, ids in zip(words, found, strict=True)]
+            found = [new[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
             if len(self.known) < MOST_WORDS:
                 self.known.update(new)
         return b"".join(found)

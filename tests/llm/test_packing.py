@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 from zlib import crc32
 
@@ -77,3 +78,13 @@ def test_length_histogram(spark, whole):
     limits = [0, 5, 1000, 10**6]
     assert {tuple(r) for r in truncated_at(histogram, limits).collect()} == {(n, np.minimum(lengths, n).sum()) for n in limits}
     assert length_histogram(spark.createDataFrame([], "text string"), tokenizer_file()).count() == 0
+
+
+def test_words_without_tokens_in_any_order(whole):
+    rng = random.Random(4)
+    spaces = "\u00a0\u2003\u3000\u200b\u0085\u2028\ufeff\u00ad"
+    tokenizer = WordTokenizer(tokenizer_file())
+    for i in range(4000):
+        words = [rng.choice([rng.choice(spaces), f"w{rng.randrange(i + 1)}", "price", " list"]) for _ in range(rng.randrange(1, 12))]
+        text = rng.choice([" ", "  ", "\n"]).join(words)
+        assert tokenizer.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), repr(text)
