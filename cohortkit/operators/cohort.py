@@ -144,7 +144,7 @@ def medications_of(cohort: DataFrame, medications: DataFrame) -> DataFrame:
     return stored_table(medications.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi"))
 
 
-def active_medications(cohort: DataFrame, medications: DataFrame, salt_buckets: int = 16) -> DataFrame:
+def active_medications(cohort: DataFrame, medications: DataFrame) -> DataFrame:
     """Every (index row, medication) pair where the medication is active on the index start date.
 
     The medication's own ``encounter_id`` plays no part; repeated index rows repeat their pairs.
@@ -153,9 +153,17 @@ def active_medications(cohort: DataFrame, medications: DataFrame, salt_buckets:
     meds = medications.select(
         "patient_id", "medication_code", "medication_description", "medication_start_date", "medication_stop_date"
     )
-    return active_pairs(
-        points, meds, "patient_id", F.to_date(F.col(START)), "medication_start_date", "medication_stop_date", salt_buckets
+    return active_pairs(points, meds, "patient_id", F.to_date(F.col(START)), "medication_start_date", "medication_stop_date")
+
+
+def active_row_counts(cohort: DataFrame, medications: DataFrame) -> DataFrame:
+    """Per index key, ``matches``: its rows in :func:`active_medications`, counted by day without forming them."""
+    rows = cohort.select(*KEYS, F.to_date(START).alias("__d"))
+    weights = {"n": F.lit(1)}
+    per_day = active_counts(
+        rows, "__d", "patient_id", [(medications_of(cohort, medications), "medication_start_date", "medication_stop_date", weights)]
     )
+    return rows.join(per_day, ["patient_id", "__d"]).groupBy(*KEYS).agg(F.sum("n").alias("matches"))
 
 
 def opioid_matches(active: DataFrame, spec: CohortSpec) -> DataFrame:
@@ -217,7 +225,7 @@ def active_medication_counts_by_day(points: DataFrame, point_day: str, medicatio
     )
 
 
-def medication_features(cohort: DataFrame, medications: DataFrame, spec: CohortSpec, salt_buckets: int = 16) -> DataFrame:
+def medication_features(cohort: DataFrame, medications: DataFrame, spec: CohortSpec) -> DataFrame:
     """Per index key: ``active_rows`` (> 0 when any medication is active), ``count_current_meds``, ``current_opioid_ind``.
 
     Equal to aggregating :func:`active_medications` per key, but computed by the
@@ -237,7 +245,7 @@ def medication_features(cohort: DataFrame, medications: DataFrame, spec: CohortS
         (F.col("active_keyword_rows") > 0).cast("int").alias("current_opioid_ind"),
     )
     multi_rows = cohort.join(multi, KEYS, "left_semi")
-    pairs = active_medications(multi_rows, medications, salt_buckets)
+    pairs = active_medications(multi_rows, medications)
     by_pairs = pairs.groupBy(*KEYS).agg(
         F.count("*").alias("active_rows"),
         F.count_distinct("medication_code", "medication_start_date").alias("count_current_meds"),
@@ -432,7 +440,7 @@ def cohort_parts(encounters: DataFrame, medications: DataFrame, patients: DataFr
     return CohortParts(encounters, medications, patients, q, a, p, c, spec)
 
 
-def assemble_cohort(parts: CohortParts, salt_buckets: int = 16) -> DataFrame:
+def assemble_cohort(parts: CohortParts) -> DataFrame:
     """The analysis-ready cohort: every feature attached to the index rows, counts and flags never null.
 
     Features are aggregated to one row per key before the left joins, so the
@@ -441,7 +449,7 @@ def assemble_cohort(parts: CohortParts, salt_buckets: int = 16) -> DataFrame:
     parts = parts.materialized()
     spec = parts.spec
     cohort = parts.cohort
-    feats = medication_features(cohort, parts.medications, spec, salt_buckets)
+    feats = medication_features(cohort, parts.medications, spec)
     first = first_readmission(cohort, parts.pool, spec)
     f = first.select("patient_id", F.col("first_encounter_id").alias("encounter_id"), "first_readmission_timestamp")
     j = cohort.join(f, KEYS, "left").join(feats.drop("active_rows"), KEYS, "left")

@@ -8,8 +8,8 @@ Two forms are provided:
 
 * :func:`active_pairs` lists every (point, interval) pair. Its output is
   inherently the size of the pairing, so it is used only where the pairs are
-  the result. The join is on the key plus a salt, so one key holding a large
-  share of the intervals is spread over ``salt_buckets`` tasks instead of one.
+  the result. Keys with many intervals are found first, and the join splits
+  each into as many parts as its intervals need; all others are joined whole.
 * :func:`active_counts` returns, per (key, day), the number of active
   intervals for several measures **without forming pairs**. Each interval
   becomes a +1 event on ``start + 1`` and a −1 event on ``stop + 1``; the count
@@ -26,9 +26,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import stored_table
+
 _DAY = "__day"
 _YEAR = "__year"
 _KIND = "__kind"
+_POINT_DAY, _PARTS, _PART = "__point_day", "__parts", "__part"
+
+#: Intervals of one key that one task joins.
+PART_ROWS = 50_000
 
 
 def active_condition(day: Column, start: Column, stop: Column) -> Column:
@@ -37,37 +43,26 @@ def active_condition(day: Column, start: Column, stop: Column) -> Column:
 
 
 def active_pairs(
-    points: DataFrame,
-    intervals: DataFrame,
-    key: str,
-    point_day: Column,
-    start: str,
-    stop: str,
-    salt_buckets: int = 16,
+    points: DataFrame, intervals: DataFrame, key: str, point_day: Column, start: str, stop: str, part_rows: int = PART_ROWS
 ) -> DataFrame:
     """Every pair of a point row and an interval row of the same key active on the point's day.
 
     ``points`` keeps all its columns (repeated point rows repeat their pairs);
     interval columns are appended. Column names of the two sides must not
-    clash apart from ``key``. The salt is a hash of the interval row, so the
-    split is deterministic and survives task retries.
+    clash apart from ``key``. A key with more than ``part_rows`` intervals is
+    dealt over so many parts, by a hash of the interval row, and only its points
+    are repeated, once per part.
     """
-    salt = "__salt"
-    iv_cols = [c for c in intervals.columns if c != key]
-    iv = intervals.where(F.col(start).isNotNull()).withColumn(
-        salt, F.pmod(F.xxhash64(*[F.col(c) for c in intervals.columns]), F.lit(salt_buckets)).cast("int")
-    )
-    pt = points.withColumn("__point_day", point_day).withColumn(
-        salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    joined = pt.join(
-        iv,
-        (pt[key] == iv[key])
-        & (pt[salt] == iv[salt])
-        & active_condition(pt["__point_day"], iv[start], iv[stop]),
-        "inner",
-    )
-    return joined.select(*[pt[c] for c in points.columns], *[iv[c] for c in iv_cols])
+    live = intervals.where(F.col(start).isNotNull())
+    # At most one row per part_rows intervals, of known size once stored, so Spark broadcasts it while it is small.
+    counts = live.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias(_PARTS))
+    heavy = stored_table(counts.where(F.col(_PARTS) > 1))
+    parts = F.coalesce(_PARTS, F.lit(1))
+    iv = live.join(heavy, key, "left").withColumn(_PART, F.pmod(F.xxhash64(*[F.col(c) for c in intervals.columns]), parts).cast("int"))
+    pt = points.withColumn(_POINT_DAY, point_day).join(heavy, key, "left")
+    pt = pt.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1)))
+    on = (pt[key] == iv[key]) & (pt[_PART] == iv[_PART]) & active_condition(pt[_POINT_DAY], iv[start], iv[stop])
+    return pt.join(iv, on).select(*[pt[c] for c in points.columns], *[iv[c] for c in intervals.columns if c != key])
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:

@@ -51,6 +51,26 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What each text column holds: cells, non-null and empty ones, characters and extremes. Equal tables give equal rows."""
+    parts = []
+    for name, df in tables.items():
+        aggs, fields = [F.count(F.lit(1)).alias("rows")], {}
+        for i, col in enumerate(df.columns):
+            c = as_col(col)
+            measures = {
+                "filled_count": F.count(c),
+                "empty_count": F.count_if(c == ""),
+                "char_count": F.coalesce(F.sum(F.length(c)), F.lit(0)),
+                "min_value": F.min(c),
+                "max_value": F.max(c),
+            }
+            aggs += [m.alias(f"c{i}_{n}") for n, m in measures.items()]
+            fields[col] = [("row_count", F.col("rows")), *[(n, F.col(f"c{i}_{n}")) for n in measures]]
+        parts.append(_reshape(df.agg(*aggs), name, fields, ["column_name", *[n for n, _ in next(iter(fields.values()))]]))
+    return _union(parts).withColumnRenamed("table_name", "dataset")
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows, unchanged; no order is implied."""
     return df.limit(n)

@@ -11,6 +11,9 @@ the cutoff boundary and false negatives).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,30 +96,35 @@ def reconcile_counts(index_rows: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
-def check_fanout(index_rows: DataFrame, cohort: DataFrame, max_ratio: int = 100) -> DataFrame:
-    """Lost keys, severe fan-out or a broken grain when features join the index rows.
+def joined_rows(index_rows: DataFrame, matches: Sequence[DataFrame]) -> DataFrame:
+    """One row, ``pre_group``: how many rows left-joining the features to the index rows gives.
 
-    ``pre_group`` is the number of distinct non-null ``patient|encounter`` texts
-    after left-joining the features to the index rows. Left joins keep every
-    index row and add no new keys, so that number equals the distinct
-    both-non-null keys of the index rows, which is computed directly rather
-    than by materializing the (potentially very large) joined rows.
+    Each of ``matches`` holds a feature's number of rows per key. A key's index
+    rows each give the product of these numbers, where none counts as one, so
+    the joined rows are counted without existing.
     """
-    base = index_rows.agg(
-        F.count(F.lit(1)).alias("base_rows"),
-        F.count_distinct(F.concat(F.col("patient_id"), F.lit("|"), F.col("encounter_id"))).alias("pre_group"),
-    )
-    final = cohort.agg(F.count(F.lit(1)).alias("final_rows"))
-    j = base.crossJoin(final)
+    keys = index_rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n0"))
+    names = ["__n0"]
+    for feature in matches:
+        names.append(f"__n{len(names)}")
+        keys = keys.join(feature.select(*KEYS, F.col("matches").alias(names[-1])), KEYS, "left")
+    product = reduce(lambda a, b: a * b, (F.coalesce(F.greatest(n, F.lit(1)), F.lit(1)) for n in names))
+    return keys.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias("pre_group"))
+
+
+def check_fanout(index_rows: DataFrame, matches: Sequence[DataFrame], cohort: DataFrame, max_ratio: int = 100) -> DataFrame:
+    """One row when joining the features loses index rows, multiplies them beyond ``max_ratio`` or changes the grain."""
+    counts = joined_rows(index_rows, matches)
+    for rows, name in ((index_rows, "base_rows"), (cohort, "final_rows")):
+        counts = counts.crossJoin(rows.agg(F.count(F.lit(1)).alias(name)))  # one row each
+    base, joined, final = F.col("base_rows"), F.col("pre_group"), F.col("final_rows")
     reason = (
-        F.when(F.col("pre_group") < F.col("base_rows"), "Rows lost during LEFT JOINs (unexpected)")
-        .when(F.col("pre_group") > F.col("base_rows") * max_ratio, "Severe fan-out detected during joins")
-        .when(F.col("final_rows") != F.col("base_rows"), "Final agg. did not preserve 1 row per encounter")
+        F.when(joined < base, "Rows lost during LEFT JOINs (unexpected)")
+        .when(joined > base * max_ratio, "Severe fan-out detected during joins")
+        .when(final != base, "Final agg. did not preserve 1 row per encounter")
     )
-    ratio = F.coalesce(F.round(F.try_divide(F.col("pre_group").cast("double"), F.col("base_rows").cast("double")), 4), F.lit(0.0))
-    return j.select(
-        "base_rows", "pre_group", "final_rows", ratio.alias("fanout_ratio"), reason.alias("failure_reason")
-    ).where(F.col("failure_reason").isNotNull())
+    ratio = F.when(base == 0, 0.0).otherwise(F.round(joined / base, 4)).alias("fanout_ratio")
+    return counts.select(base, joined, final, ratio, reason.alias("failure_reason")).where("failure_reason is not null")
 
 
 def sentinel_leaks(relations: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -203,7 +211,7 @@ def age_range(cohort: DataFrame, spec: CohortSpec, corrected: bool = False) -> D
     cond = (a < spec.min_age) | (a > spec.max_age)
     if corrected:
         cond = cond | a.isNull()
-    return row_rule(cohort, cond, "violation_type", "Age outside 18-35 range", "age_at_visit")
+    return row_rule(cohort, cond, "violation_type", f"Age outside {spec.min_age}-{spec.max_age} range", "age_at_visit")
 
 
 # --- metric logic -----------------------------------------------------------------------------

@@ -64,8 +64,8 @@ def age_band_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def active_medications(spark: SparkSession, root: str) -> DataFrame:
     """Per index encounter, the medications active on its start date."""
-    p = study(spark, root)
-    return ops.active_medications(p.cohort, p.medications)
+    p = study(spark, root).materialized()
+    return ops.active_medications(p.cohort, ops.medications_of(p.cohort, p.medications))
 
 
 def count_active_medications(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +76,9 @@ def count_active_medications(spark: SparkSession, root: str) -> DataFrame:
 
 def opioid_medication_matches(spark: SparkSession, root: str) -> DataFrame:
     """Active medications whose description names a study keyword."""
-    p = study(spark, root)
+    p = study(spark, root).materialized()
     meds = p.medications.where(contains_any("medication_description", p.spec.keywords))
-    return ops.opioid_matches(ops.active_medications(p.cohort, meds), p.spec)
+    return ops.opioid_matches(ops.active_medications(p.cohort, ops.medications_of(p.cohort, meds)), p.spec)
 
 
 def opioid_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +139,7 @@ def study_relations(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_
     The views stay in the caller's session and replace others of the same name.
     """
     p = study(spark, root, spec).materialized()
-    active = ops.active_medications(p.cohort, p.medications)
+    active = ops.active_medications(p.cohort, ops.medications_of(p.cohort, p.medications))
     features = stored_table(ops.medication_features(p.cohort, p.medications, spec))
     relations = {
         "encounters": p.encounters,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import reports as rep
 from cohortkit.operators.history import history_features
-from cohortkit.operators.model import train_and_score
+from cohortkit.operators.model import held_out_scores, train_and_score, yearly_metrics
 from cohortkit.plans.cohort import build_overdose_cohort, opioid_flags_of, study
+from cohortkit.plans.output import output_path
 from cohortkit.sources.tables import RawSources
 
 
@@ -75,6 +76,16 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_score(build_overdose_cohort(spark, root))
 
 
+def readmission_risk_model_metrics(spark: SparkSession, root: str, scores_path: str | None = None) -> DataFrame:
+    """How well the readmission model ranks and calibrates per year, on patients it was not trained on.
+
+    Every row's held-out score is written to ``scores_path`` with its outcome and year, replacing an earlier run.
+    """
+    path = scores_path or output_path(spark, "readmission_scores", root)
+    held_out_scores(build_overdose_cohort(spark, root)).write.mode("overwrite").parquet(path)
+    return yearly_metrics(spark.read.parquet(path))
+
+
 def readmission_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     """How long patients stay free of another overdose, with and without active opioids."""
     p = study(spark, root).materialized()

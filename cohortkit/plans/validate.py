@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import cohort as ops
 from cohortkit.operators import quality as q
+from cohortkit.operators.delivery import VALUE_COLUMNS, recomputed_cohort, value_differences
 from cohortkit.plans.cohort import study
 from cohortkit.plans.output import output_path
 from cohortkit.sources.normalize import ENCOUNTER_COLUMNS, MEDICATION_COLUMNS, PATIENT_COLUMNS
@@ -68,7 +69,11 @@ class Build:
         if name == "reconcile_cohort_counts":
             return q.reconcile_counts(p.cohort, c)
         if name == "check_join_fanout":
-            return q.check_fanout(p.cohort, c)
+            p = p.materialized()
+            first = ops.first_readmission(p.cohort, p.pool, s).withColumnRenamed("first_encounter_id", "encounter_id")
+            # Keyword flags have one row per key, which multiplies nothing.
+            matches = [ops.active_row_counts(p.cohort, p.medications), first.groupBy(*ops.KEYS).agg(F.count(F.lit(1)).alias("matches"))]
+            return q.check_fanout(p.cohort, matches, c)
         if name == "sentinel_leaks":
             return q.sentinel_leaks(
                 {
@@ -236,3 +241,8 @@ def cohort_for_spec(spark: SparkSession, root: str, spec: CohortSpec = OPIOID_AB
     build = _build(spark, root, spec)
     run_validation(build, out_dir or output_path(spark, "study_validation", f"{root.rstrip('/')}|{spec}"))
     return build.cohort
+
+
+def audit_delivered_cohort(spark: SparkSession, root: str, delivered: DataFrame, spec: CohortSpec = OVERDOSE_STUDY) -> DataFrame:
+    """Every wrong, missing or unexpected value of a ``delivered`` cohort, against one recomputed from the sources at ``root``."""
+    return value_differences(delivered, recomputed_cohort(study(spark, root, spec)), ops.KEYS, VALUE_COLUMNS)

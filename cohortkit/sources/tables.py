@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources.csv import read_csv
+
 RAW_TABLES = ("patients", "encounters", "medications", "allergies", "procedures")
 
 
@@ -25,52 +27,20 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table with every column as text, exactly as exported.
+    """One raw table with every column as text, exactly as exported; ``NA`` stays text.
 
-    CSV is read without type inference (inference would turn a code such as
-    ``0070618`` into a number and costs an extra pass over the file), with
-    doubled quotes inside quoted fields understood. ``NA`` stays text here;
-    normalization decides what is missing. Spark's CSV reader turns an unquoted
-    empty field into null, which normalization treats like any other null.
+    See :func:`cohortkit.sources.csv.read_csv` for how CSV is read. Each job on
+    CSV reads the files again, so load them once with
+    :func:`cohortkit.plans.load.load_csv_extract` if several jobs follow.
     """
     path = table_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        return read_csv(spark, path)
     raise ValueError(f"unsupported source format: {fmt}")
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with column types inferred from every row; ``NA`` stays text.
-
-    This costs a full extra pass over the file, so it is for profiling only.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", True)
-        .option("samplingRatio", 1.0)
-        .csv(path)
-    )
-
-
-def read_csv_with_nulls(spark: SparkSession, path: str, null_text: str = "NA") -> DataFrame:
-    """A headered CSV, all text, with fields equal to ``null_text`` read as null."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("nullValue", null_text)
-        .csv(path)
-    )
-
-
 @dataclass(frozen=True)
 class RawSources:
     """The raw tables of one dataset root, read lazily on first use."""

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cohortkit.operators.cohort import assemble_cohort, cohort_parts
+from cohortkit.plans.load import load_csv_extract
 from cohortkit.sources.normalize import load_normalized
-from cohortkit.sources.tables import RAW_TABLES, RawSources, read_csv_inferred, read_csv_with_nulls
+from cohortkit.sources.csv import read_csv, read_csv_inferred, read_csv_with_nulls
+from cohortkit.sources.tables import RAW_TABLES, RawSources
 from cohortkit.spec import OVERDOSE_STUDY
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -44,3 +49,70 @@ def test_inferred_and_null_readers(spark, csv_root):
     nulls = read_csv_with_nulls(spark, os.path.join(csv_root, "patients.csv"))
     assert nulls.where("DEATHDATE = 'NA'").count() == 0
     assert nulls.where("DEATHDATE IS NULL").count() == inferred.where("DEATHDATE = 'NA'").count()
+
+
+def _write(df, path):
+    """A headered CSV in which null is nothing, empty text is "" and outer spaces stay."""
+    options = {"header": True, "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**options).csv(path)
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 500 bytes, so records often run over the end of one."""
+    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_every_cell_survives_in_many_blocks(spark, tmp_path, small_blocks):
+    rng = random.Random(1)
+    cells = [None, "", "NA", " x ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf\r", "\n", "é漢", "0070", '"\n"\n,"', "#", "\t", "\\", '\\"']
+    cells.append("x" * 300 + "\n" * 5 + "y" * 1200)
+    for width in (2, 5):
+        rows = [tuple(rng.choice(cells) for _ in range(width)) for _ in range(600)]
+        df = spark.createDataFrame(rows, ", ".join(f"`c {i}` string" for i in range(width)))
+        _write(df.coalesce(1), str(tmp_path / f"{width}.csv"))
+        back = read_csv(spark, str(tmp_path / f"{width}.csv"))
+        assert back.columns == df.columns
+        assert_same_rows(spark_rows(back), rows)
+
+
+def test_line_ends_byte_order_mark_and_column_order(spark, tmp_path, small_blocks):
+    (tmp_path / "a.csv").write_bytes('\ufeffid,"na,me"\r\n1,"x\r\ny"\r\n\r\n2,\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes(b'"na,me",id,more\nz,3,w\n"",4,"last ""line"""')
+    rows = read_csv(spark, str(tmp_path))
+    assert set(rows.columns) == {"id", "na,me", "more"}
+    found = {r["id"]: (r["na,me"], r["more"]) for r in rows.collect()}
+    assert found == {"1": ("x\r\ny", None), "2": (None, None), "3": ("z", "w"), "4": ("", 'last "line"')}
+
+
+def test_a_blank_line_is_a_null_where_there_is_one_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('only\nx\n\n""\n')
+    assert_same_rows(spark_rows(read_csv(spark, str(tmp_path))), [("x",), (None,), ("",)])
+
+
+def test_rows_of_another_length_stop_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv(spark, str(tmp_path)).collect()
+    assert read_csv(spark, str(tmp_path), mode="PERMISSIVE").count() == 2
+
+
+def test_loaded_tables_equal_the_originals(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    for name in RAW_TABLES:
+        _write(spark.read.parquet(f"{root}/{name}.parquet"), str(tmp_path / "csv" / f"{name}.csv"))
+    report = load_csv_extract(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    for name in RAW_TABLES:
+        given, loaded = (spark.read.parquet(f"{r}/{name}.parquet") for r in (root, tmp_path / "tables"))
+        assert_same_rows(spark_rows(loaded.select(*[f"`{c}`" for c in given.columns])), spark_rows(given))
+        for row in report.where(f"dataset = '{name}'").collect():
+            values = [r[0] for r in given.select(f"`{row.column_name}`").collect()]
+            filled = [v for v in values if v is not None]
+            assert row[2:] == (len(values), len(filled), filled.count(""), sum(map(len, filled)), min(filled, default=None), max(filled, default=None))
+    assert_same_rows(spark_rows(_cohort(spark, str(tmp_path / "tables"), "parquet")), spark_rows(_cohort(spark, root, "parquet")))
