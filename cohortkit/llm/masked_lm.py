@@ -2,157 +2,219 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table
+from cohortkit.llm.tables import read_table, use_small_batches
+from cohortkit.session import reliable_checkpoint, stored_table
 
-#: Words are known by a hash of this many values, and predicted by way of a class.
-WORDS, CLASSES = 2**16, 64
-#: Positions a prediction looks at, and the size of the hidden layer.
-CONTEXT, HIDDEN = (-2, -1, 1, 2), 24
-BATCH, RATE = 2048, 0.3
+#: The most frequent words have embeddings and are predicted one by one: a class first, then a word of the class.
+CLASSES, CLASS_WORDS = 64, 64
+#: Positions a prediction looks at, and the sizes of embeddings and the hidden layer.
+CONTEXT, SIZE = (-2, -1, 1, 2), 32
+BATCH, RATE = 4096, 0.15
+#: Different words a task counts before it sends them on.
+COUNTED_WORDS = 500_000
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
     """``doc_id, words, log_likelihood, per_word``: masked pseudo-likelihood under a model of the corpus itself.
 
     The score sums, over all words of a text, the log probability of the word
-    given two words on each side. A network with one hidden layer predicts the
-    word's class; the word's share of its class completes the probability.
-    Classes are runs of words of similar frequency, from counts over all texts.
+    given two words on each side. A network predicts each word from the
+    embeddings of its neighbours. All words of the corpus are counted, in a table
+    that grows with it. The most frequent ones are predicted one by one. All
+    others share one outcome of the network, and a rare word's share of it, by
+    its exact count, completes its probability. The probabilities of all words
+    of the corpus therefore add up to one at every position.
 
     Every task trains a copy of the network on all its texts, starting from the
-    same weights, and the copies are averaged by their numbers of words. So the
-    model learns from the whole corpus, while the driver only sees one set of
-    weights and one table of word counts, both of fixed size.
+    same weights, and the copies are averaged by their numbers of words. Only
+    the frequent words and one set of weights reach the driver, both of fixed
+    size.
 
     Words are parted by white space and ASCII-lower-cased. A text without words,
-    or null, has score 0 and no mean. Repeated rows are scored each time.
+    or null, has score 0 and no mean. Repeated rows are scored each time. Texts
+    may have any length. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), _word_ids(text_col).alias("words"))
-    counts = np.zeros(WORDS)
-    for word, n in texts.select("words").mapInArrow(_counted, "word int, n long").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    classes, log_share = word_classes(counts)
-    start = initial_weights(np.random.default_rng(seed))
-    copies = texts.select("words").mapInArrow(_trained(classes, start), "weights array<float>, n long")
-    place = copies.select("n", F.posexplode("weights").alias("place", "weight"))
-    mean = place.groupBy("place").agg(F.sum(F.col("weight") * F.col("n")) / F.sum("n")).orderBy("place").collect()
-    weights = _unflatten(np.array([w for _, w in mean], dtype=np.float32)) if mean else start
-    return texts.mapInArrow(_scored(classes, log_share, weights), "doc_id long, words long, log_likelihood double").withColumn(
-        "per_word", F.expr("if(words > 0, log_likelihood / words, null)")
+    use_small_batches(docs.sparkSession)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    counts = stored_table(word_counts(texts))
+    frequent = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES * CLASS_WORDS).collect()]
+    network = trained_network(texts, frequent, seed)
+
+    scored = reliable_checkpoint(
+        texts.mapInArrow(_scored(network, frequent), "doc_id long, words long, known double, rare array<struct<word: binary, times: int>>").withColumn(
+            "row", F.monotonically_increasing_id()
+        )
+    )
+    # No word left is frequent enough to overload a task.
+    rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in frequent], "word binary")), "word", "left_anti")
+    total = rare.agg(F.sum("n")).first()[0] or 1
+    shares = scored.select("row", F.inline("rare")).join(rare, "word").groupBy("row").agg(F.sum(F.col("times") * F.log(F.col("n") / total)).alias("shares"))
+    score = F.col("known") + F.coalesce("shares", F.lit(0.0))
+    return scored.join(shares, "row", "left").select(
+        "doc_id", "words", score.alias("log_likelihood"), F.when(F.col("words") > 0, score / F.col("words")).alias("per_word")
     )
 
 
-def _word_ids(text_col: str) -> Column:
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(WORDS)).cast("int"))
-
-
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class and the log of its share of the class; classes have similar numbers of occurrences."""
-    counts = counts + 0.1
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(counts[order]) - counts[order]
-    classes = np.empty(len(counts), dtype=np.int32)
-    classes[order] = np.minimum(CLASSES - 1, before / counts.sum() * CLASSES).astype(np.int32)
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
-
-
-def initial_weights(rng: np.random.Generator) -> list[np.ndarray]:
-    shapes = [(len(CONTEXT) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-    return [(rng.normal(size=s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for s in shapes]
-
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
-def _unflatten(flat: np.ndarray) -> list[np.ndarray]:
-    shapes = [w.shape for w in initial_weights(np.random.default_rng(0))]
-    ends = np.cumsum([np.prod(s) for s in shapes])
-    return [part.reshape(s) for part, s in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) for every word of the corpus."""
 
-def surroundings(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For every word the classes around it, as rows of the first layer; beyond the ends of its text a class of its own."""
-    n, out = len(classes), np.empty((len(classes), len(CONTEXT)), dtype=np.int64)
-    for k, step in enumerate(CONTEXT):
-        at = np.arange(n) + step
-        inside = (at >= 0) & (at < n)
-        at = np.where(inside, at, 0)
-        out[:, k] = np.where(inside & (text[at] == text), classes[at], CLASSES) + k * (CLASSES + 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(words_of(text.as_py()))
+                if len(counts) > COUNTED_WORDS:
+                    yield send(counts)
+                    counts = Counter()
+        yield send(counts)
+
+    def send(counts: Counter[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Network:
+    """Weights by name. Word ids are places in the list of frequent words; then come one for all others and one for the ends of a text."""
+
+    words: int
+    weights: dict[str, np.ndarray]
+
+    @classmethod
+    def initial(cls, words: int, rng: np.random.Generator) -> Network:
+        classes = -(-words // CLASS_WORDS) + 1
+        shapes = {
+            "embeddings": (words + 2, SIZE),
+            "hidden": (len(CONTEXT) * SIZE, SIZE),
+            "hidden_bias": (SIZE,),
+            "classes": (SIZE, classes),
+            "class_bias": (classes,),
+            "outputs": (words, SIZE),
+            "output_bias": (words,),
+        }
+        scale = {"embeddings": 0.3, "hidden": (len(CONTEXT) * SIZE) ** -0.5}
+        return cls(words, {k: (rng.normal(size=s) * scale.get(k, 0)).astype(np.float32) for k, s in shapes.items()})
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def with_flat(self, values: np.ndarray) -> Network:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(values.astype(np.float32), ends[:-1])
+        return Network(self.words, {k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts, strict=True)})
+
+    def log_chances(self, around: np.ndarray, ids: np.ndarray, step: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """The log probability of each of ``ids`` given the ids ``around`` it. With ``step``, the sums of squared gradients, it also learns."""
+        w = self.weights
+        inputs = w["embeddings"][around].reshape(len(ids), len(CONTEXT) * SIZE)
+        hidden = np.tanh(inputs @ w["hidden"] + w["hidden_bias"])
+        # Words are in order of frequency, and so are their classes; rare words share the last one.
+        last = len(w["class_bias"]) - 1
+        own = np.where(ids < self.words, ids // CLASS_WORDS, last)
+        rows = np.arange(len(ids))
+        chances = softmax(hidden @ w["classes"] + w["class_bias"])
+        result = np.log(chances[rows, own] + 1e-30)
+        gradients = {}
+        if step is not None:
+            chances[rows, own] -= 1
+            gradients = {"classes": hidden.T @ chances, "class_bias": chances.sum(axis=0), "outputs": np.zeros_like(w["outputs"]), "output_bias": np.zeros_like(w["output_bias"])}
+            back = chances @ w["classes"].T
+        order = np.argsort(own, kind="stable")
+        edges = np.searchsorted(own[order], np.arange(last + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            mine, words = order[edges[k] : edges[k + 1]], slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
+            within = softmax(hidden[mine] @ w["outputs"][words].T + w["output_bias"][words])
+            place = (np.arange(len(mine)), ids[mine] - k * CLASS_WORDS)
+            result[mine] += np.log(within[place] + 1e-30)
+            if step is not None:
+                within[place] -= 1
+                gradients["outputs"][words], gradients["output_bias"][words] = within.T @ hidden[mine], within.sum(axis=0)
+                back[mine] += within @ w["outputs"][words]
+        if step is not None:
+            back *= 1 - hidden**2
+            gradients |= {"hidden": inputs.T @ back, "hidden_bias": back.sum(axis=0)}
+            gradients["embeddings"] = summed_by_id((back @ w["hidden"].T).reshape(-1, SIZE), around.ravel(), len(w["embeddings"]))
+            for name, g in gradients.items():
+                g /= len(ids) ** 0.5
+                step[name] += g**2
+                w[name] -= RATE * g / np.sqrt(step[name] + 1e-6)
+        return result
+
+
+def softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
+
+
+def summed_by_id(rows: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    out, order = np.zeros((n, rows.shape[1]), dtype=np.float32), np.argsort(ids, kind="stable")
+    found, starts = np.unique(ids[order], return_index=True)
+    out[found] = np.add.reduceat(rows[order], starts, axis=0)
     return out
 
 
-def predict(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and the probability of every class."""
-    first, bias, second, offset = weights
-    hidden = np.tanh(first[around].sum(axis=1) + bias)
-    out = hidden @ second + offset
-    out = np.exp(out - out.max(axis=1, keepdims=True))
-    return hidden, out / out.sum(axis=1, keepdims=True)
+def positions(texts: Sequence[list[int]], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row and, for each, the ids around it; beyond a text's ends lies ``end``."""
+    gap = [end] * max(map(abs, CONTEXT))
+    ids = np.array([i for text in texts for i in (*gap, *text)] + gap, dtype=np.int64)
+    at = np.flatnonzero(ids != end)
+    return ids[at], ids[at[:, None] + np.array(CONTEXT)]
 
 
-def train(weights: list[np.ndarray], around: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step in place."""
-    first, bias, second, offset = weights
-    hidden, off = predict(weights, around)
-    off[np.arange(len(classes)), classes] -= 1
-    back = (off @ second.T) * (1 - hidden**2)
-    rate = RATE / len(classes) ** 0.5 / 4
-    second -= rate * (hidden.T @ off)
-    offset -= rate * off.sum(axis=0)
-    bias -= rate * back.sum(axis=0)
-    hot = np.zeros((len(classes), len(first)), dtype=np.float32)
-    hot[np.arange(len(classes))[:, None], around] = 1
-    first -= rate * (hot.T @ back)
+def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> Network:
+    """The average of networks that the tasks train on all their texts."""
+    start, known = Network.initial(len(frequent), np.random.default_rng(seed)), {w: k for k, w in enumerate(frequent)}
 
-
-def _in_a_row(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of many texts in a row and the number of each word's text."""
-    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(WORDS, dtype=np.int64)
-    for batch in batches:
-        counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=WORDS)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], ["word", "n"])
-
-
-def _trained(classes: np.ndarray, start: list[np.ndarray]):
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n = [w.copy() for w in start], 0
+        network, n = start.with_flat(start.flat().copy()), 0
+        step = {k: np.zeros_like(w) for k, w in network.weights.items()}
         for batch in batches:
-            words, text = _in_a_row(batch.column(0))
-            own = classes[words]
-            for a in range(0, len(own), BATCH):
-                part = slice(a, a + BATCH)
-                train(weights, surroundings(own[part], text[part]), own[part])
-            n += len(own)
+            ids, around = positions([[known.get(w, len(known)) for w in words_of(t.as_py())] for t in batch.column(0)], len(known) + 1)
+            for a in range(0, len(ids), BATCH):
+                network.log_chances(around[a : a + BATCH], ids[a : a + BATCH], step)
+            n += len(ids)
         if n:
-            flat = np.concatenate([w.ravel() for w in weights])
-            yield pa.RecordBatch.from_arrays([pa.array([flat], pa.list_(pa.float32())), pa.array([n])], ["weights", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([network.flat()], pa.list_(pa.float32())), pa.array([float(n)])], ["weights", "n"])
+
+    copies = texts.select("text").mapInArrow(fit, "weights array<float>, n double")
+    mean = copies.select(vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("n"))).alias("mean")) if frequent else None
+    found = mean.first().mean if mean is not None else None
+    return start.with_flat(np.array(found)) if found else start
 
-    return fit
 
+def _scored(network: Network, frequent: Sequence[bytes]):
+    known = {w: k for k, w in enumerate(frequent)}
 
-def _scored(classes: np.ndarray, log_share: np.ndarray, weights: list[np.ndarray]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.zeros(len(batch))
-            words, text = _in_a_row(batch.column(1))
-            own = classes[words]
-            around = surroundings(own, text)
-            for a in range(0, len(own), BATCH):
+            texts = [words_of(t.as_py()) for t in batch.column("text")]
+            ids, around = positions([[known.get(w, len(known)) for w in words] for words in texts], len(known) + 1)
+            sizes = np.array([len(words) for words in texts])
+            owner, total = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts))
+            for a in range(0, len(ids), BATCH):
                 part = slice(a, a + BATCH)
-                chances = predict(weights, around[part])[1][np.arange(len(own[part])), own[part]]
-                total += np.bincount(text[part], np.log(chances + 1e-30) + log_share[words[part]], len(total))
-            sizes = np.diff(batch.column(1).offsets.to_numpy()).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(total)], ["doc_id", "words", "log_likelihood"])
+                total += np.bincount(owner[part], network.log_chances(around[part], ids[part]), len(total))
+            rare = [[{"word": w, "times": n} for w, n in Counter(w for w in words if w not in known).items()] for words in texts]
+            kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(total), pa.array(rare, kind)], ["doc_id", "words", "known", "rare"]
+            )
 
     return score
 
