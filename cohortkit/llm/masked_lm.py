@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from cohortkit.session import reliable_checkpoint, stored_table
 CLASSES, CLASS_WORDS = 64, 64
 #: Positions a prediction looks at, and the sizes of embeddings and the hidden layer.
 CONTEXT, SIZE = (-2, -1, 1, 2), 32
-BATCH, RATE = 4096, 0.15
+BATCH, RATE = 8192, 0.15
 #: Different words a task counts before it sends them on.
 COUNTED_WORDS = 500_000
 
@@ -103,7 +104,7 @@ class Network:
             "embeddings": (words + 2, SIZE),
             "hidden": (len(CONTEXT) * SIZE, SIZE),
             "hidden_bias": (SIZE,),
-            "classes": (SIZE, classes),
+            "classes": (classes, SIZE),
             "class_bias": (classes,),
             "outputs": (words, SIZE),
             "output_bias": (words,),
@@ -120,61 +121,76 @@ class Network:
         return Network(self.words, {k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts, strict=True)})
 
     def log_chances(self, around: np.ndarray, ids: np.ndarray, step: dict[str, np.ndarray] | None = None) -> np.ndarray:
-        """The log probability of each of ``ids`` given the ids ``around`` it. With ``step``, the sums of squared gradients, it also learns."""
-        w = self.weights
-        inputs = w["embeddings"][around].reshape(len(ids), len(CONTEXT) * SIZE)
-        hidden = np.tanh(inputs @ w["hidden"] + w["hidden_bias"])
+        """The log probability of each of ``ids`` given the ids ``around`` it. With ``step``, the sums of squared gradients, it also learns.
+
+        Positions are columns, sorted by the class of their word, so that a class is a slice of them.
+        """
+        w, last = self.weights, len(self.weights["class_bias"]) - 1
         # Words are in order of frequency, and so are their classes; rare words share the last one.
-        last = len(w["class_bias"]) - 1
-        own = np.where(ids < self.words, ids // CLASS_WORDS, last)
-        rows = np.arange(len(ids))
-        chances = softmax(hidden @ w["classes"] + w["class_bias"])
-        result = np.log(chances[rows, own] + 1e-30)
-        gradients = {}
-        if step is not None:
-            chances[rows, own] -= 1
-            gradients = {"classes": hidden.T @ chances, "class_bias": chances.sum(axis=0), "outputs": np.zeros_like(w["outputs"]), "output_bias": np.zeros_like(w["output_bias"])}
-            back = chances @ w["classes"].T
+        own = np.where(ids < self.words, ids // CLASS_WORDS, last).astype(np.int16)
         order = np.argsort(own, kind="stable")
-        edges = np.searchsorted(own[order], np.arange(last + 1))
-        for k in np.flatnonzero(np.diff(edges)):
-            mine, words = order[edges[k] : edges[k + 1]], slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
-            within = softmax(hidden[mine] @ w["outputs"][words].T + w["output_bias"][words])
-            place = (np.arange(len(mine)), ids[mine] - k * CLASS_WORDS)
-            result[mine] += np.log(within[place] + 1e-30)
+        ids, around, own, at = ids[order], around.take(order, axis=0), own[order], np.arange(len(ids))
+        inputs = w["embeddings"].take(around.ravel(), axis=0).reshape(len(ids), len(CONTEXT) * SIZE)
+        hidden = np.tanh(inputs @ w["hidden"] + w["hidden_bias"]).T.copy()
+        chances = softmax(w["classes"] @ hidden + w["class_bias"][:, None])
+        result = chances[own, at]
+        if step is not None:
+            chances[own, at] -= 1
+            back = w["classes"].T @ chances
+            gradients = {"classes": chances @ hidden.T, "class_bias": chances.sum(axis=1)}
+            gradients |= {name: np.zeros_like(w[name]) for name in ("outputs", "output_bias")}
+        edges = np.searchsorted(own, np.arange(last + 1, dtype=np.int16)).tolist()
+        for k, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a == b:
+                continue
+            words = slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
+            outputs, place = w["outputs"][words], (ids[a:b] - k * CLASS_WORDS, at[: b - a])
+            within = softmax(outputs @ hidden[:, a:b] + w["output_bias"][words, None])
+            result[a:b] *= within[place]
             if step is not None:
                 within[place] -= 1
-                gradients["outputs"][words], gradients["output_bias"][words] = within.T @ hidden[mine], within.sum(axis=0)
-                back[mine] += within @ w["outputs"][words]
+                gradients["outputs"][words], gradients["output_bias"][words] = within @ hidden[:, a:b].T, within.sum(axis=1)
+                back[:, a:b] += outputs.T @ within
         if step is not None:
-            back *= 1 - hidden**2
-            gradients |= {"hidden": inputs.T @ back, "hidden_bias": back.sum(axis=0)}
-            gradients["embeddings"] = summed_by_id((back @ w["hidden"].T).reshape(-1, SIZE), around.ravel(), len(w["embeddings"]))
+            back *= 1 - hidden * hidden
+            gradients |= {"hidden": (back @ inputs).T, "hidden_bias": back.sum(axis=1)}
+            gradients["embeddings"] = summed_by_id(w["hidden"] @ back, around, len(w["embeddings"]))
             for name, g in gradients.items():
                 g /= len(ids) ** 0.5
-                step[name] += g**2
+                step[name] += g * g
                 w[name] -= RATE * g / np.sqrt(step[name] + 1e-6)
-        return result
+        logs = np.empty(len(ids))
+        logs[order] = np.log(result + 1e-30)
+        return logs
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Probabilities per column."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
-def summed_by_id(rows: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
-    out, order = np.zeros((n, rows.shape[1]), dtype=np.float32), np.argsort(ids, kind="stable")
-    found, starts = np.unique(ids[order], return_index=True)
-    out[found] = np.add.reduceat(rows[order], starts, axis=0)
-    return out
+def summed_by_id(columns: np.ndarray, around: np.ndarray, n: int) -> np.ndarray:
+    """What each of ``n`` embeddings gets from all positions that it stands next to."""
+    parts = columns.reshape(len(CONTEXT), SIZE, -1)
+    ids = around.T.ravel()
+    return np.stack([np.bincount(ids, parts[:, k].ravel(), n) for k in range(SIZE)], axis=1).astype(np.float32)
 
 
-def positions(texts: Sequence[list[int]], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row and, for each, the ids around it; beyond a text's ends lies ``end``."""
-    gap = [end] * max(map(abs, CONTEXT))
-    ids = np.array([i for text in texts for i in (*gap, *text)] + gap, dtype=np.int64)
-    at = np.flatnonzero(ids != end)
-    return ids[at], ids[at[:, None] + np.array(CONTEXT)]
+def positions(texts: Sequence[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of all texts in a row and, for each, the ids around it.
+
+    Words that are not ``known`` have the id after the last, and beyond a text's ends lies the one after that.
+    """
+    sizes, gap = np.array([len(t) for t in texts], dtype=np.int64), max(map(abs, CONTEXT))
+    total = int(sizes.sum())
+    ids = np.fromiter(map(known.get, chain.from_iterable(texts), repeat(len(known))), dtype=np.int64, count=total)
+    at = np.arange(total) + gap * (np.repeat(np.arange(len(texts)), sizes) + 1)
+    padded = np.full(total + gap * (len(texts) + 1), len(known) + 1)
+    padded[at] = ids
+    return ids, padded[at[:, None] + np.array(CONTEXT)]
 
 
 def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> Network:
@@ -185,7 +201,7 @@ def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> N
         network, n = start.with_flat(start.flat().copy()), 0
         step = {k: np.zeros_like(w) for k, w in network.weights.items()}
         for batch in batches:
-            ids, around = positions([[known.get(w, len(known)) for w in words_of(t.as_py())] for t in batch.column(0)], len(known) + 1)
+            ids, around = positions([words_of(t.as_py()) for t in batch.column(0)], known)
             for a in range(0, len(ids), BATCH):
                 network.log_chances(around[a : a + BATCH], ids[a : a + BATCH], step)
             n += len(ids)
@@ -204,16 +220,19 @@ def _scored(network: Network, frequent: Sequence[bytes]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [words_of(t.as_py()) for t in batch.column("text")]
-            ids, around = positions([[known.get(w, len(known)) for w in words] for words in texts], len(known) + 1)
+            ids, around = positions(texts, known)
             sizes = np.array([len(words) for words in texts])
             owner, total = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts))
             for a in range(0, len(ids), BATCH):
                 part = slice(a, a + BATCH)
                 total += np.bincount(owner[part], network.log_chances(around[part], ids[part]), len(total))
-            rare = [[{"word": w, "times": n} for w, n in Counter(w for w in words if w not in known).items()] for words in texts]
-            kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))
+            rare = [Counter(w for w in words if w not in known) for words in texts]
+            words = pa.array(chain.from_iterable(rare), pa.binary())
+            times = pa.array(chain.from_iterable(r.values() for r in rare), pa.int32())
+            ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([words, times], ["word", "times"]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(total), pa.array(rare, kind)], ["doc_id", "words", "known", "rare"]
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(total), rare], ["doc_id", "words", "known", "rare"]
             )
 
     return score

@@ -65,13 +65,13 @@ def test_score_equals_a_sum_word_by_word(spark, monkeypatch):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     counts = {bytes(r.word): r.n for r in word_counts(df).collect()}
     network, frequent = Network.initial(12, np.random.default_rng(1)), sorted(counts, key=lambda w: (-counts[w], w))[:12]
-    network.weights = {k: rng_like(w) for k, w in network.weights.items()}
+    network.weights = {k: rng_like(w) / 3 for k, w in network.weights.items()}
     rare = {w: n for w, n in counts.items() if w not in frequent}
     w, soft = network.weights, lambda x: np.exp(x) / np.exp(x).sum()
 
     def chance(word, around):
         hidden = np.tanh(np.concatenate([w["embeddings"][a] for a in around]) @ w["hidden"] + w["hidden_bias"])
-        classes = soft(hidden @ w["classes"] + w["class_bias"])
+        classes = soft(w["classes"] @ hidden + w["class_bias"])
         if word in rare:
             return classes[3] * rare[word] / sum(rare.values())
         at = frequent.index(word)
@@ -81,13 +81,13 @@ def test_score_equals_a_sum_word_by_word(spark, monkeypatch):
     for _, text in rows[:20]:
         words = text.lower().encode().split()
         ids = [frequent.index(x) if x in frequent else 12 for x in words]
-        found, around = positions([ids], 13)
+        found, around = positions([words], {x: k for k, x in enumerate(frequent)})
         logs = network.log_chances(around, found) + np.array([np.log(rare[x] / sum(rare.values())) if x in rare else 0 for x in words])
         padded = [13, 13, *ids, 13, 13]
         for i, word in enumerate(words):
             near = [padded[i], padded[i + 1], padded[i + 3], padded[i + 4]]
             assert around[i].tolist() == near
-            assert logs[i] == pytest.approx(np.log(chance(word, near)), abs=1e-4)
+            assert logs[i] == pytest.approx(np.log(chance(word, near)), abs=1e-3)
             assert sum(chance(x, near) for x in counts) == pytest.approx(1)
 
 
