@@ -41,11 +41,3 @@ def contains_any(col: str | Column, tokens: Iterable[str]) -> Column:
     for tok in tokens:
         cond = cond | c.contains(F.lit(tok.lower()))
     return cond
-
-
-def null_safe_any(*conds: Column) -> Column:
-    """OR of conditions where a null condition counts as false."""
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out

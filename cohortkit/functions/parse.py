@@ -53,15 +53,6 @@ def parse_timestamp(col: str | Column, allow_bare_date: bool = True) -> Column:
     return canonical.try_cast("timestamp_ntz")
 
 
-def parses_as_date_or_time(col: str | Column, allow_times: bool) -> Column:
-    """True when the text is a valid date, or with ``allow_times`` a valid time in a known layout."""
-    c = as_col(col)
-    ok = parse_date(c).isNotNull()
-    if allow_times:
-        ok = ok | parse_timestamp(c, allow_bare_date=False).isNotNull()
-    return ok
-
-
 def date_prefix(col: str | Column) -> Column:
     """The date in the first ten characters when they form a valid ``yyyy-MM-dd``, else null."""
     return parse_date(F.substring(as_col(col), 1, 10))

@@ -20,11 +20,6 @@ def age_in_years(at: str | Column, birth: str | Column) -> Column:
     return (F.year(a) - F.year(b) - before_birthday.cast("int")).cast("long")
 
 
-def to_day(col: str | Column) -> Column:
-    """Calendar date of a timestamp or date column."""
-    return F.to_date(as_col(col))
-
-
 def epoch_seconds(col: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with no zone applied."""
     c = as_col(col)
