@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col, days
 from cohortkit.functions.parse import SENTINEL, fold_text, parse_date, parse_timestamp
 from cohortkit.functions.temporal import hours_between
+from cohortkit.operators.chains import longest_chains
 from cohortkit.operators.components import connected_components
 from cohortkit.session import reliable_checkpoint
 
@@ -126,10 +127,7 @@ def identity_clusters(patients_raw: DataFrame, id_col: str, link_cols: Sequence[
     shared by many ids gives one link per id and not one per pair.
     """
     ids = patients_raw.select(as_col(id_col).alias("pid")).where(_present(F.col("pid"))).distinct()
-    kinds = F.array(*(F.struct(F.lit(c).alias("kind"), as_col(c).alias("val")) for c in link_cols))
-    held = reliable_checkpoint(
-        patients_raw.select(as_col(id_col).alias("pid"), F.inline(kinds)).where(_present(F.col("pid")) & _present(F.col("val"))).distinct()
-    )
+    held = reliable_checkpoint(_identifiers(patients_raw, id_col, link_cols))
     smallest = held.groupBy("kind", "val").agg(F.min("pid").alias("first"))
     components = connected_components(held.join(smallest, ["kind", "val"]), "pid", "first")
     labels = ids.join(components, ids["pid"] == components["node"], "left").select("pid", F.coalesce("component", "pid").alias("label"))
@@ -140,6 +138,34 @@ def identity_clusters(patients_raw: DataFrame, id_col: str, link_cols: Sequence[
     )
 
 
+def _identifiers(rows: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
+    """Distinct (pid, kind, val): the identifier values of each id, by column."""
+    kinds = F.array(*(F.struct(F.lit(c).alias("kind"), as_col(c).alias("val")) for c in link_cols))
+    return rows.select(as_col(id_col).alias("pid"), F.inline(kinds)).where(_present(F.col("pid")) & _present(F.col("val"))).distinct()
+
+
+def identity_chains(rows: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
+    """The two ids furthest apart in each cluster of :func:`identity_clusters`, with the ids and values between them.
+
+    A long chain means that its ends were merged only through others, so one
+    wrong document on the way may have joined two people.
+    """
+    rows = reliable_checkpoint(rows.select(id_col, *link_cols).distinct())
+    clusters = reliable_checkpoint(identity_clusters(rows, id_col, link_cols).where("cluster_size > 1"))
+    held = _identifiers(rows, id_col, link_cols).select(F.col("pid").alias("node"), F.struct("kind", "val").alias("item"))
+    chains = longest_chains(held, clusters.select(F.col("patient_id").alias("node"), F.col("cluster_id").alias("cluster")))
+    sizes = clusters.where("patient_id = cluster_id").select("cluster_id", "cluster_size")
+    return chains.withColumnRenamed("cluster", "cluster_id").join(sizes, "cluster_id").select(
+        "cluster_id",
+        "cluster_size",
+        F.col("length").alias("chain_length"),
+        F.col("first").alias("first_id"),
+        F.col("last").alias("last_id"),
+        "chain",
+        F.col("items.val").alias("documents"),
+    )
+
+
 def episodes(pool: DataFrame, gap_days: int) -> DataFrame:
     """Chain each patient's encounters into episodes; a new one starts after a gap of more than ``gap_days``.
 

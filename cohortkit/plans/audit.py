@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import audit
 from cohortkit.plans.cohort import study
 from cohortkit.plans.output import output_path
-from cohortkit.sources.tables import RawSources
+from cohortkit.sources.tables import RawSources, read_raw
 from cohortkit.spec import OVERDOSE_STUDY
 
 # (table, referring column, target table, target id column) for every reference between tables.
@@ -76,6 +76,13 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return audit.identity_clusters(RawSources(spark, root).patients, "Id", IDENTITY_COLUMNS)
 
 
+def audit_identity_chains(spark: SparkSession, root: str) -> DataFrame:
+    """The longest chain of shared documents in each identity cluster, over patients and desk registrations."""
+    patients = read_raw(spark, root, "patients").select(F.col("Id").alias("patient_id"), *IDENTITY_COLUMNS)
+    registrations = read_raw(spark, root, "registrations").select(F.col("PATIENT").alias("patient_id"), *IDENTITY_COLUMNS)
+    return audit.identity_chains(patients.union(registrations), "patient_id", IDENTITY_COLUMNS)
+
+
 def overdose_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's adult overdose encounters chained into episodes of repeat visits."""
     return audit.episodes(study(spark, root).pool, OVERDOSE_STUDY.long_window_days)
