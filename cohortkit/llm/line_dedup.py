@@ -37,8 +37,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nowhere else has none. The others emit every variant with one word left
     out, as hashed keys; lines with an equal key are compared word by word.
     Each key is represented by its earliest line, so the work grows with the
-    number of lines, not with the pairs among them. Before each join, a small
-    set of bits keeps rows that cannot have a partner out of the shuffle.
+    number of lines, not with the pairs among them, and in proportion to their
+    length. Before each join, a small set of bits keeps rows that cannot have a
+    partner out of the shuffle.
 
     Other columns, also under names used here, pass through unchanged. A null
     text stays null and an empty text empty. A null id counts as later than any
@@ -133,26 +134,36 @@ def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     texts = reliable_checkpoint(texts)
 
     # A shared half is intact, so only words outside it can be the edited one.
-    n, less = F.size("w"), F.floor((F.size("w") - 1) / 2).cast("int")
+    n, less = F.size("kept"), F.floor((F.size("kept") - 1) / 2).cast("int")
     places = F.sequence(F.when(F.col("tail"), 1).otherwise(less + 1), F.when(F.col("head"), n).otherwise(n - less))
-    left_out = F.transform(
-        places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("w", 1, i - 1), F.slice("w", i + 1, n)).alias("key"))
-    )
-    whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("w").alias("key")))
-    variants = texts.select("h1", "rank", "head", "tail", F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("w")).select(
-        "h1", "rank", F.inline(F.concat(whole, left_out))
+    left_out = F.transform(places, lambda i: F.struct(i.alias("place"), _key_without(i).alias("key")))
+    whole = F.array(F.struct(F.lit(0).alias("place"), F.col("whole").alias("key")))
+    variants = (
+        texts.select("h1", "rank", "head", "tail", _words("line").alias("words"))
+        .select("h1", "rank", "head", "tail", *_placed_hashes("words"))
+        .select("*", _xor_of("kept").alias("whole"), _running_xor(F.zip_with("kept", "moved", lambda x, y: x.bitwiseXOR(y))).alias("change"))
+        .select("h1", "rank", F.inline(F.concat(whole, left_out)))
     )
     met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    variants = reliable_checkpoint(with_bits(variants, met).where(may_hold("bits", "key")).drop("bits"))
+    variants = reliable_checkpoint(with_bits(variants, met).where(may_hold("bits", "key")).drop("bits").withColumn("salt", salt_of("rank")))
 
-    by_place = variants.groupBy("key", "place").agg(F.min("rank").alias("earliest"), F.count(F.lit(1)).alias("n"))
-    replaced = variants.join(by_place.where("place > 0 and n > 1"), ["key", "place"]).select("h1", "rank", "earliest")
+    by_place = variants.groupBy("key", "place").agg(
+        F.min("rank").alias("earliest"), F.count(F.lit(1)).alias("n"), F.bit_or(salt_bit("salt")).alias("salts")
+    )
+    several = repeat_by_salt(by_place.where("place > 0 and n > 1"), "salts", "salt")
+    replaced = variants.join(several, ["key", "place", "salt"]).select("h1", "rank", "earliest")
     by_key = (
         by_place.groupBy("key")
-        .agg(F.min(F.expr("if(place = 0, earliest, null)")).alias("whole"), F.min(F.expr("if(place > 0, earliest, null)")).alias("cut"))
+        .agg(
+            F.min(F.expr("if(place = 0, earliest, null)")).alias("whole"),
+            F.min(F.expr("if(place > 0, earliest, null)")).alias("cut"),
+            F.bit_or("salts").alias("salts"),
+        )
         .where("whole is not null and cut is not null")
     )
-    inserted = variants.join(by_key, "key").select("h1", "rank", F.expr("if(place = 0, cut, whole)").alias("earliest"))
+    inserted = variants.join(repeat_by_salt(by_key, "salts", "salt"), ["key", "salt"]).select(
+        "h1", "rank", F.expr("if(place = 0, cut, whole)").alias("earliest")
+    )
     pairs = replaced.union(inserted).where("earliest < rank").distinct()
 
     mine = texts.select("h1", "h2", "rank", _words("line").alias("a"))
@@ -166,6 +177,38 @@ def _near_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _placed_hashes(words: str) -> list[Column]:
+    """Hashes of every word with its place (``kept``), and with the place it moves to when an earlier word is left out (``moved``)."""
+    return [
+        F.transform(words, lambda w, i: F.xxhash64(w, i)).alias("kept"),
+        F.transform(words, lambda w, i: F.xxhash64(w, i - 1)).alias("moved"),
+    ]
+
+
+def _key_without(place: Column) -> Column:
+    """The key of a line without the word at ``place``, from 1: ``kept`` hashes before it and ``moved`` ones after it.
+
+    ``change`` holds the running exclusive-or of both, so each key takes a few steps however long the line is.
+    """
+    after = F.element_at("change", -1).bitwiseXOR(F.element_at("change", place))
+    return F.col("whole").bitwiseXOR(after).bitwiseXOR(F.element_at("kept", place))
+
+
+def _xor_of(hashes: str) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+
+def _running_xor(hashes: Column) -> Column:
+    """The exclusive-or of each element with all before it, by steps of 1, 2, 4, ... places."""
+
+    def add_earlier(done: Column, k: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(done, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(done, i - step), F.lit(0).cast("long"))))
+
+    doublings = F.ceil(F.log2(F.size(hashes).cast("double"))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), doublings), hashes, add_earlier)
+
+
 def within_one_word(a: Column, b: Column) -> Column:
     """Whether two word arrays are at most one inserted, deleted or replaced word apart."""
     longest = F.greatest(F.size(a), F.size(b))

@@ -1,4 +1,5 @@
 import random
+import time
 
 from cohortkit.llm.line_dedup import remove_repeated_lines
 
@@ -88,3 +89,16 @@ def test_short_lines_and_scripts_without_spaces(spark):
         (2, "\r\n第二章\nRead less", 4),
         (3, f"{chinese}保护\n \u3000\n \u3000", 0),
     ]
+
+
+def test_near_equal_lines_of_many_words(spark):
+    """Lines of 200,000 words, one word apart: the later one goes, and the work stays in proportion to their length."""
+    words = [f"w{i * 7919 % 100003}" for i in range(200_000)]
+    changed, shorter, other = words.copy(), words[:150_000] + words[150_001:], words.copy()
+    changed[90_000] = "changed"
+    other[10], other[199_000] = "two", "changes"
+    docs = [(i, " ".join(w)) for i, w in enumerate([words, changed, shorter, other])]
+    start = time.monotonic()
+    rows = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).select("doc_id", "lines_removed").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 0), (1, 1), (2, 1), (3, 0)]
+    assert time.monotonic() - start < 120
