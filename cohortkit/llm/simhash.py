@@ -24,6 +24,8 @@ MAX_BITS = 2
 QUARTERS = 4
 #: Python gets up to 10,000 pairs of tiles at once, so this many 8-byte rows keep a batch near 40 MB.
 TILE_ROWS = 256
+#: Parts of a tile that one task compares with all parts of another.
+GROUP_PARTS = 64
 #: For every byte position and value, the bits set in it, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float32)
 
@@ -136,9 +138,14 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
     # Of each two opposite steps between tiles one is enough.
     near = [s for s in product(range(-max_bits, max_bits + 1), repeat=QUARTERS) if sum(map(abs, s)) <= max_bits and s >= (0,) * QUARTERS]
     steps = F.broadcast(spark.createDataFrame([(list(s),) for s in near], "step array<int>"))
-    others = blocks.select(F.col("tile").alias("other_tile"), F.col("part").alias("other_part"), F.col("marks").alias("other_marks"))
+    # A very full tile is met in groups of its parts, so it is compared in many tasks.
+    group = F.floor(F.col("part") / GROUP_PARTS).cast("int")
+    others = blocks.select(F.col("tile").alias("other_tile"), group.alias("group"), F.col("part").alias("other_part"), F.col("marks").alias("other_marks"))
+    groups = F.sequence(F.lit(0), F.floor((F.col("parts") - 1) / GROUP_PARTS).cast("int"))
+    groups = F.broadcast(sizes.select(F.col("tile").alias("other_tile"), groups.alias("groups")))
     moved = blocks.join(steps).withColumn("other_tile", F.zip_with("tile", "step", lambda a, b: a + b))
-    pairs = moved.join(others, "other_tile").where("tile <> other_tile or part <= other_part")
+    moved = moved.join(groups, "other_tile").withColumn("group", F.explode("groups"))
+    pairs = moved.join(others, ["other_tile", "group"]).where("tile <> other_tile or part <= other_part")
     same = (F.col("tile") == F.col("other_tile")) & (F.col("part") == F.col("other_part"))
     return pairs.select("marks", "other_marks", same.alias("same")).mapInArrow(_compare(max_bits), "a long, b long")
 

@@ -3,6 +3,7 @@ import string
 
 import xxhash
 
+import cohortkit.llm.simhash as near_duplicates
 from cohortkit.llm.simhash import keep_one_of_each_group, near_duplicate_groups, simhash
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -70,3 +71,21 @@ def test_very_large_group_of_near_copies(spark):
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sum(r.component_id == 0 for r in groups) > 500
     assert simhash("", 3) == 0
+
+
+def test_full_tile_is_compared_in_groups(spark, monkeypatch):
+    """Fingerprints with one bit in each quarter share a tile, cut here into tiny parts and groups."""
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 2)
+    monkeypatch.setattr(near_duplicates, "GROUP_PARTS", 3)
+    rng = random.Random(8)
+    marks = sorted({sum(1 << 16 * q + rng.randrange(9) for q in range(4)) for _ in range(300)})
+    links = near_duplicates._links(spark.createDataFrame([(m,) for m in marks], "mark long"), 2).collect()
+
+    def groups(pairs):
+        label = {m: m for m in marks}
+        for a, b in pairs:
+            old, new = sorted((label[a], label[b]), reverse=True)
+            label = {m: new if x == old else x for m, x in label.items()}
+        return label
+
+    assert groups(links) == groups((a, b) for a in marks for b in marks if a < b and (a ^ b).bit_count() <= 2)
