@@ -8,14 +8,16 @@ rows. The job exploits this:
    and land it in a Parquet table partitioned by ``bucket``, a hash of the
    patient id, in a folder named by the batch id (a retried batch rewrites its
    own folder, so nothing is landed twice);
-2. the same batch then rebuilds the cohort of every bucket it touched from all
-   rows landed so far, with the batch cohort operators, and overwrites those
-   bucket folders of the output table: an upsert by patient.
+2. the same batch then rebuilds the cohort of the patients it names, and no
+   others, from all their rows landed so far, and adds the result to the output
+   as a new revision. :func:`current_cohort` reads each patient's last revision.
 
 A late patient row, medication or readmission therefore revises the rows
 emitted earlier for its patient, and replays after a restart change nothing.
-Rebuilds are serialized so the last one for a bucket always sees every landed
-row.
+Rebuilds are serialized so the last one for a patient always sees every landed
+row. Nothing is overwritten: a revision counts only once the list of its
+patients is written, which happens last, so a crash leaves the revision before
+it in force. Revisions that were replaced stay in the output folder.
 """
 
 from __future__ import annotations
@@ -69,15 +71,18 @@ def patient_bucket(patient_id: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(patient_id), F.lit(n)).cast("int")
 
 
-def rebuild_buckets(spark: SparkSession, loc: str, buckets: list[int], n: int, spec: CohortSpec) -> None:
-    """Recompute the cohort of the given patient buckets from all landed rows and replace them in the output."""
+def rebuild_patients(spark: SparkSession, loc: str, named: DataFrame, spec: CohortSpec) -> None:
+    """Recompute the cohort of the patients in ``named`` (patient_id, bucket) from all their landed rows, as a new revision."""
+    named = reliable_checkpoint(named.where("patient_id is not null").distinct())
+    buckets = [r["bucket"] for r in named.select("bucket").distinct().collect()]
+    if not buckets:
+        return
 
     def landed(name: str) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(f"{loc}/landing/{name}")
-        except AnalysisException:
+        rows = _stored(spark, f"{loc}/landing/{name}")
+        if rows is None:
             return None
-        return df.where(F.col("bucket").isin(buckets)).drop("batch_id")
+        return rows.where(F.col("bucket").isin(buckets)).drop("batch_id").join(named.select("patient_id"), "patient_id", "left_semi")
 
     enc, med, pat = landed("encounters"), landed("medications"), landed("patients")
     if enc is None or pat is None:
@@ -89,10 +94,25 @@ def rebuild_buckets(spark: SparkSession, loc: str, buckets: list[int], n: int, s
             "medication_start_date date, medication_stop_date date, bucket int",
         )
     parts = cohort_parts(enc.drop("bucket").distinct(), med.drop("bucket").distinct(), pat.drop("bucket"), spec)
-    cohort = assemble_cohort(parts).withColumn("bucket", patient_bucket(F.col("patient_id"), n))
-    staged = reliable_checkpoint(cohort)
-    for b in buckets:
-        staged.where(F.col("bucket") == b).drop("bucket").write.mode("overwrite").parquet(f"{loc}/table/bucket={b}")
+    earlier = _stored(spark, f"{loc}/revised")
+    revision = 1 if earlier is None else 1 + earlier.agg(F.max("revision")).first()[0]
+    assemble_cohort(parts).write.mode("overwrite").parquet(f"{loc}/table/revision={revision}")
+    named.select("patient_id").write.mode("overwrite").parquet(f"{loc}/revised/revision={revision}")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """The cohort as of the last batch: the rows of each patient's last revision."""
+    rows = spark.read.parquet(f"{location}/table")
+    last = spark.read.parquet(f"{location}/revised").groupBy("patient_id").agg(F.max("revision").alias("revision"))
+    return rows.join(last, ["patient_id", "revision"]).select(*(c for c in rows.columns if c != "revision"))
 
 
 def stream_overdose_cohort(
@@ -106,10 +126,8 @@ def stream_overdose_cohort(
 
         def process(batch: DataFrame, batch_id: int, name: str = name) -> None:
             batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{loc}/landing/{name}/batch_id={batch_id}")
-            touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-            if touched:
-                with _lock:
-                    rebuild_buckets(spark, loc, touched, buckets, spec)
+            with _lock:
+                rebuild_patients(spark, loc, batch.select("patient_id", "bucket"), spec)
 
         queries.append(
             rows.writeStream.foreachBatch(process)
@@ -118,4 +136,4 @@ def stream_overdose_cohort(
             .start()
         )
     run_to_completion(*queries)
-    return spark.read.parquet(f"{loc}/table").drop("bucket")
+    return current_cohort(spark, loc)

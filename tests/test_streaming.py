@@ -55,3 +55,24 @@ def test_streams_restart_and_take_late_rows(spark, roots, tmp_path):
     assert_same_rows(spark_rows(cohort), spark_rows(jobs.build_overdose_cohort(spark, full)))
     assert_same_rows(spark_rows(daily), duckdb_rows(full, ref.STREAM_DAILY_OVERDOSE_COUNTS_SQL))
     assert_same_rows(spark_rows(alerts), duckdb_rows(full, ref.STREAM_PRIOR_OVERDOSE_ALERTS_SQL))
+
+
+def test_a_batch_rebuilds_only_the_patients_it_names(spark, sf0001, tmp_path):
+    """One late medication must lead to a revision of its patient alone, with the cohort right for all."""
+    root, loc = tmp_path / "root", str(tmp_path / "out")
+    root.mkdir()
+    for name in ("patients", "encounters", "medications"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), root / f"{name}.parquet")
+    before = spark_rows(stream_cohort.stream_overdose_cohort(spark, str(root), loc))
+    revisions = spark.read.parquet(f"{loc}/revised").agg({"revision": "max"}).first()[0]
+    patient, start = before[0][0], before[0][2]
+    columns = pq.read_schema(root / "medications.parquet").names
+    # A medication made up for the test, active at the patient's first listed encounter.
+    late = dict.fromkeys(columns, "NA") | {"PATIENT": patient, "START": f"{start:%Y-%m-%d}", "CODE": "1", "DESCRIPTION": "made-up drug"}
+    pq.write_table(pa.table({c: pa.array([late[c]], pa.string()) for c in columns}), root / "medications-late.parquet")
+
+    after = spark_rows(stream_cohort.stream_overdose_cohort(spark, str(root), loc))
+    revised = spark.read.parquet(f"{loc}/revised").where(f"revision > {revisions}")
+    assert [r.patient_id for r in revised.collect()] == [patient]
+    assert {r[0] for r in set(after) ^ set(before)} == {patient}
+    assert len(after) == len(before)
