@@ -93,27 +93,44 @@ def patient_summary(cohort: DataFrame) -> DataFrame:
 
 
 def description_use(cohort: DataFrame, medications: DataFrame) -> DataFrame:
-    """Distinct (description, patient_id, encounter_id, day) where a medication of that description is active.
-
-    No (encounter, medication) pairs are formed. For each patient, its index
-    days are combined with its distinct descriptions, a product bounded by the
-    calendar and the drug vocabulary rather than by the number of medication
-    rows; the day counter then tells, per (patient, description, day), whether
-    any medication of that description is active. Active entries are joined
-    back to the index encounters of that day.
+    """Where a medication of each description is active: (medication_description, patient_id, day, encounter_id, encounters).
+
+    No (encounter, medication) pairs are formed. Index days meet the patient's
+    descriptions within a year, and only in years in which a medication of that
+    description runs, so a patient with very many records is spread over the
+    years. The day counter then tells, per (patient, description, day), whether
+    any is active.
+
+    Index encounters are counted per patient and day before they are joined to
+    those days: ``encounters`` is their number and ``encounter_id`` null. Only
+    an encounter recorded under several days keeps a row and its id for each,
+    as it must not count twice.
     """
-    index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("day")).distinct()
+    index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("day")).where("day is not null").distinct()
     meds = medications_of(index, medications.where(F.col("medication_description").isNotNull()))
-    descriptions = meds.select("patient_id", "medication_description").distinct()
-    points = index.select("patient_id", "day").distinct().join(descriptions, "patient_id")
+    last = index.agg(F.max(F.year("day")).alias("last"))
+    start, stop = F.year("medication_start_date"), F.least(F.year("medication_stop_date"), F.col("last"))  # least skips nulls
+    descriptions = (
+        meds.crossJoin(F.broadcast(last))  # one row
+        .where(start <= stop)
+        .select("patient_id", "medication_description", F.explode(F.sequence(start, stop)).alias("year"))
+        .distinct()
+    )
+    days = index.select("patient_id", "day", F.year("day").alias("year")).distinct()
+    points = days.join(descriptions, ["patient_id", "year"])
     keys = ["patient_id", "medication_description"]
     active = active_counts(points, "day", keys, [(meds, "medication_start_date", "medication_stop_date", {"n": F.lit(1)})])
-    return active.where(F.col("n") > 0).drop("n").join(index, ["patient_id", "day"])
+
+    dated = index.groupBy("patient_id", "encounter_id").agg(F.collect_set("day").alias("days"))
+    several = F.when(F.size("days") > 1, F.col("encounter_id"))
+    visits = dated.select("patient_id", F.explode("days").alias("day"), several.alias("several"), "encounter_id")
+    visits = visits.groupBy("patient_id", "day", "several").agg(F.count("encounter_id").alias("encounters"))
+    return active.where(F.col("n") > 0).drop("n").join(visits.withColumnRenamed("several", "encounter_id"), ["patient_id", "day"])
 
 
 def top_descriptions(cohort: DataFrame, medications: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` medication descriptions active at the most index encounters."""
-    counts = description_use(cohort, medications).groupBy("medication_description").agg(*_use_counts())
+    counts = _use_counts(description_use(cohort, medications), "medication_description")
     order = [F.col("encounter_count").desc(), F.col("medication_description").asc()]
     return counts.orderBy(*order).limit(k).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "medication_description", "encounter_count", "patient_count"
@@ -122,19 +139,19 @@ def top_descriptions(cohort: DataFrame, medications: DataFrame, k: int = 20) ->
 
 def descriptions_by_year(cohort: DataFrame, medications: DataFrame) -> DataFrame:
     """Every medication description active at index encounters of a year, ranked within the year."""
-    use = description_use(cohort, medications).withColumn("year", F.year("day"))
-    counts = use.groupBy("year", "medication_description").agg(*_use_counts())
+    counts = _use_counts(description_use(cohort, medications).withColumn("year", F.year("day")), "year", "medication_description")
     in_year = Window.partitionBy("year").orderBy(F.col("encounter_count").desc(), F.col("medication_description").asc())
     return counts.select(
         "year", F.row_number().over(in_year).alias("rank"), "medication_description", "encounter_count", "patient_count"
     ).orderBy("year", "rank")
 
 
-def _use_counts():
-    return [
-        F.count_distinct("patient_id", "encounter_id").alias("encounter_count"),
-        F.count_distinct("patient_id").alias("patient_count"),
-    ]
+def _use_counts(use: DataFrame, *group: str) -> DataFrame:
+    """Distinct encounters and patients per group of :func:`description_use` rows."""
+    encounters = F.when(F.col("encounter_id").isNull(), F.sum("encounters")).otherwise(1)
+    per_encounter = use.groupBy(*group, "patient_id", "encounter_id").agg(encounters.alias("encounters"))
+    per_patient = per_encounter.groupBy(*group, "patient_id").agg(F.sum("encounters").alias("encounters"))
+    return per_patient.groupBy(*group).agg(F.sum("encounters").alias("encounter_count"), F.count(F.lit(1)).alias("patient_count"))
 
 
 def care_costs(cohort: DataFrame, encounters: DataFrame, medications: DataFrame, procedures: DataFrame) -> DataFrame:

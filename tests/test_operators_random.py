@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import asof_lookup
 from cohortkit.operators.intervals import active_counts
+from cohortkit.operators.reports import descriptions_by_year, top_descriptions
 
 BASE = dt.datetime(2015, 1, 1)
 
@@ -70,3 +71,35 @@ def test_active_counts_match_brute_force(spark):
     for k, d in points:
         act = [f for kk, s, e, f in intervals if kk == k and s is not None and s < d and (e is None or e >= d)]
         assert got[(k, d)] == (len(act), sum(act)), (k, d)
+
+
+def test_medication_use_matches_brute_force(spark):
+    """Encounters are counted once per description and year, also those recorded under several days or without an id."""
+    rng = random.Random(13)
+    day0 = dt.datetime(2014, 6, 1)
+    stays = [(_key(rng), rng.choice([None, *(f"e{n}" for n in range(150))]), day0 + dt.timedelta(days=rng.randrange(900))) for _ in range(400)]
+    meds = []
+    for _ in range(300):
+        start = (day0 + dt.timedelta(days=rng.randrange(-200, 900))).date()
+        stop = rng.choice([None, start + dt.timedelta(days=rng.randrange(-5, 500))])
+        meds.append((_key(rng), rng.choice([None, "a", "b", "c", "d"]), start, stop))
+    cohort = spark.createDataFrame(stays, "patient_id string, encounter_id string, encounter_start_timestamp timestamp_ntz")
+    medications = spark.createDataFrame(
+        meds, "patient_id string, medication_description string, medication_start_date date, medication_stop_date date"
+    )
+    used = {
+        (name, p, e, t.year)
+        for p, e, t in stays
+        for q, name, start, stop in meds
+        if p == q and name and start < t.date() and (stop is None or stop >= t.date())
+    }
+
+    def counts(rows):
+        return len({(p, e) for _, p, e, _ in rows if e}), len({p for _, p, _, _ in rows})
+
+    total = {name: counts([u for u in used if u[0] == name]) for name in "abcd"}
+    found = top_descriptions(cohort, medications).collect()
+    assert {r.medication_description: (r.encounter_count, r.patient_count) for r in found} == total
+    yearly = {(y, name): counts([u for u in used if u[0] == name and u[3] == y]) for name, _, _, y in used}
+    found = descriptions_by_year(cohort, medications).collect()
+    assert {(r.year, r.medication_description): (r.encounter_count, r.patient_count) for r in found} == yearly
