@@ -2,6 +2,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortkit.llm.mixing import allot_documents, mix_sources, share_out, split_quotas
 
@@ -63,3 +64,12 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s")], "doc_id long, text string, source string")
     assert allot_documents(df).selectExpr("sum(taken)").first()[0] == 5
     assert allot_documents(df.limit(0)).count() == 0
+
+
+def test_shards_follow_the_corpus_and_are_partitions(spark):
+    """More shards than the blocks can be dealt to: each still gets its share of every source."""
+    df = spark.createDataFrame([(i, "one two three four", f"s{i % 2}") for i in range(40_000)], "doc_id long, text string, source string")
+    mixed = mix_sources(df, blocks=512, shard_words=1600, weights=(1, 1))
+    parts = mixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"), F.avg(F.expr("int(source = 's0')")).alias("share")).collect()
+    assert len(parts) == 100 and 39_800 < sum(r.n for r in parts) < 40_200
+    assert all(280 < r.n < 520 and 0.35 < r.share < 0.65 for r in parts)
