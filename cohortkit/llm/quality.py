@@ -9,10 +9,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table, use_small_batches
+from cohortkit.llm.tables import read_table, stored, use_small_batches
 from cohortkit.session import reliable_checkpoint
 
 MAX_LABELLED = 20_000
+#: The words most frequent in labelled texts, if at least so many of these texts hold them.
+MAX_WORDS, MIN_TEXTS = 50_000, 10
 KEEP_FROM = 0.5
 BROADCAST_PLACES = 100_000
 
@@ -28,9 +30,11 @@ def score_quality(
 ) -> DataFrame:
     """``row`` (the input row), ``evidence``, ``prior`` and ``quality``, the probability that the text is good.
 
-    A logistic regression on surface features of the text, fitted on at most
-    ``max_labelled`` labelled rows, gives a document's own evidence as log odds
-    against the share of good texts among those labels. ``levels`` name nested
+    A logistic regression on surface features of the text and on its words,
+    fitted on at most ``max_labelled`` labelled rows, gives a document's own
+    evidence as log odds against the share of good texts among those labels.
+    What a word says is how much more often good texts hold it than bad ones;
+    a text is given the mean over its distinct words. ``levels`` name nested
     places, such as host and path. Every place has a prior: the mean quality of
     all its documents, shrunk towards the prior of the place around it, and at
     the top towards the mean of the corpus. How strongly is estimated per level
@@ -40,6 +44,8 @@ def score_quality(
 
     Place statistics come from all documents by grouped aggregation. A null or
     empty text has the features of an empty one; null places are places too.
+    Texts count whole, however long. Repeated rows are scored alike and each
+    counts in its place. An empty table gives an empty result.
     Labels that are null or name no document are ignored. Without labels of both
     kinds there is no evidence and every quality is 0.5.
     """
@@ -65,12 +71,13 @@ def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM,
     return score_quality(docs, labels, **options).where(F.col("quality") >= keep_from).select("row.*")
 
 
-def features(text: str) -> np.ndarray:
-    """Surface features: shares of kinds of characters, and how much words and lines repeat."""
+def features(text: str, known: dict[str, float]) -> np.ndarray:
+    """Shares of kinds of characters, how much words and lines repeat, and the mean of ``known`` over distinct words."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
     share = np.bincount(raw, minlength=256) / max(1, len(raw))
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
+    said = [known[w] for w in distinct_words(text) if w in known]
     upper, lower = share[65:91].sum(), share[97:123].sum()
     punctuation = share[33:48].sum() + share[58:65].sum() + share[91:97].sum() + share[123:127].sum()
     plain = share[[33, 39, 44, 45, 46, 58, 59, 63]].sum()
@@ -88,10 +95,35 @@ def features(text: str) -> np.ndarray:
             1 - len(set(lines)) / len(lines),
             share[32] + share[10],
             float(not words),
+            sum(said) / max(1, len(said)),
         ]
     )
 
 
+def distinct_words(text: str) -> set[str]:
+    return set(text.lower().split())
+
+
+def word_evidence(known: DataFrame, max_words: int = MAX_WORDS, min_texts: int = MIN_TEXTS) -> list[dict[str, float]]:
+    """What words say about texts, as log odds: learned from texts of part 0, from those of part 1, and from all.
+
+    ``known`` has ``part``, ``good`` and ``body``. At most ``max_words`` words reach the driver.
+    """
+    words = F.pandas_udf(lambda texts: pd.Series([list(distinct_words(t)) for t in texts]), "array<string>")
+    groups = [(part, good) for part in (0, 1) for good in (0, 1)]
+    counts = [F.count_if((F.col("part") == p) & ((F.col("good") > 0) == bool(g))).alias(f"n{p}{g}") for p, g in groups]
+    texts = np.array(known.agg(*counts).first(), dtype=float)
+    table = known.select("part", "good", F.explode(words("body")).alias("word")).groupBy("word").agg(*counts, F.count(F.lit(1)).alias("n"))
+    table = table.where(F.col("n") >= min_texts).orderBy(F.col("n").desc(), "word").limit(max_words).collect()
+    held = np.array([r[1:5] for r in table], dtype=float).reshape(-1, 4)
+
+    def log_odds(bad: list[int], good: list[int]) -> dict[str, float]:
+        rate = [(held[:, k].sum(axis=1) + 1) / (texts[k].sum() + 2) for k in (bad, good)]
+        return dict(zip((r.word for r in table), np.log(rate[1] / rate[0]).tolist(), strict=True))
+
+    return [log_odds([0], [1]), log_odds([2], [3]), log_odds([0, 2], [1, 3])]
+
+
 def _expand(x: np.ndarray, weights: dict) -> np.ndarray:
     """Standardised features, their squares and a constant."""
     z = np.clip((x - weights["mean"]) / weights["scale"], -5, 5)
@@ -102,20 +134,21 @@ def _fit(docs: DataFrame, labels: DataFrame, most: int, id_col: str, text_col: s
     """Penalised logistic regression by Newton steps on the labelled rows with the smallest hashes of their ids."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).alias("good")).orderBy(F.xxhash64("labelled"), "labelled").limit(most)
-    vector = F.pandas_udf(lambda texts: pd.Series([features(t or "") for t in texts]), "array<double>")
-    sample = (
-        docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("body"))
-        .join(F.broadcast(known), "labelled")
-        .select("labelled", "good", vector("body").alias("x"))
-        .orderBy("labelled", "x")
-        .limit(most)
-        .collect()
-    )
+    texts = docs.select(F.col(id_col).alias("labelled"), F.coalesce(text_col, F.lit("")).alias("body")).join(F.broadcast(known), "labelled")
+    texts = stored(texts.withColumn("part", F.pmod(F.xxhash64("labelled", F.lit("part")), F.lit(2)).cast("int")))
+    *halves, words = word_evidence(texts)
+
+    # A text's own words would agree with its label, so each half is described by what the other half says.
+    @F.pandas_udf("array<double>")
+    def vector(bodies: pd.Series, parts: pd.Series) -> pd.Series:
+        return pd.Series([features(t, halves[1 - p]) for t, p in zip(bodies, parts, strict=True)])
+
+    sample = texts.select("labelled", "good", vector("body", "part").alias("x")).orderBy("labelled", "x").limit(most).collect()
     y = np.array([r.good > 0 for r in sample], dtype=float)
     if len(set(y)) < 2:
-        return {"mean": 0.0, "scale": 1.0, "base": 0.5, "w": None}
+        return {"mean": 0.0, "scale": 1.0, "base": 0.5, "words": {}, "w": None}
     x = np.array([r.x for r in sample])
-    weights = {"mean": x.mean(axis=0), "scale": x.std(axis=0) + 1e-6, "base": y.mean()}
+    weights = {"mean": x.mean(axis=0), "scale": x.std(axis=0) + 1e-6, "base": y.mean(), "words": words}
     a = _expand(x, weights)
     w = np.zeros(a.shape[1])
     penalty = np.full(len(w), 1.0)
@@ -137,7 +170,7 @@ def _evidence(weights: dict):
     def evidence(texts: pd.Series) -> pd.Series:
         if weights["w"] is None or not len(texts):
             return pd.Series(np.zeros(len(texts)))
-        x = np.array([features(t) for t in texts])
+        x = np.array([features(t, weights["words"]) for t in texts])
         return pd.Series(np.clip(_expand(x, weights) @ weights["w"] - base, -20, 20))
 
     # Spark repeats a deterministic UDF below filters that it derives from later ones.
