@@ -3,11 +3,14 @@
 Each stage takes (spark, docs, root), where ``docs`` has the columns of the
 documents table and ``root`` is the dataset folder, and returns what goes on to
 the next. :func:`run` stores every stage's result before the next one reads it,
-so a lost executor never repeats more than one stage.
+so a lost executor never repeats more than one stage. Only the last result stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from cohortkit.llm.mixing import mix_sources
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.quality import keep_good
 from cohortkit.llm.simhash import keep_one_of_each_group
-from cohortkit.llm.tables import read_table, stored
+from cohortkit.llm.tables import read_table, run_stages
 from cohortkit.llm.tokens import tokenizer_file
 
 
@@ -62,7 +65,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All documents through all stages."""
-    docs = read_table(spark, root, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, root))
-    return docs
+    stages = [partial(_apply, stage, spark, root) for _, stage in STAGES]
+    return run_stages(spark, read_table(spark, root, "documents"), stages)
+
+
+def _apply(stage: Callable[..., DataFrame], spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    return stage(spark, docs, root)
