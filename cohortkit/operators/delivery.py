@@ -11,7 +11,7 @@ from cohortkit.functions.columns import days
 from cohortkit.functions.temporal import epoch_seconds
 from cohortkit.operators import cohort as ops
 from cohortkit.operators.cohort import COHORT_COLUMNS, KEYS, START, STOP
-from cohortkit.operators.intervals import active_pairs
+from cohortkit.operators.intervals import active_pairs, longest_intervals
 from cohortkit.operators.quality import keyword_hits
 from cohortkit.session import stored_table
 
@@ -22,20 +22,15 @@ def recomputed_cohort(parts: ops.CohortParts) -> DataFrame:
     """The cohort's rows with every feature worked out in another way than the build does.
 
     The build adds up medications by calendar day and looks readmissions up in
-    sorted events. Here days are paired with medication intervals, and stops with
-    the encounters in the window after them, so a fault in the one shows against
-    the other.
+    sorted events. Here days are paired with the days on which medications start
+    and stop, and stops with the encounters in the window after them, so a fault
+    in the one shows against the other.
     """
     parts, spec = parts.materialized(), parts.spec
     index = parts.cohort
     medications = ops.medications_of(index, parts.medications)
 
-    points = index.select(*KEYS, F.to_date(START).alias("__d")).distinct()
-    intervals = medications.where("medication_code is not null").select(
-        "patient_id", "medication_code", "medication_start_date", "medication_stop_date"
-    )
-    active = active_pairs(points, intervals.distinct(), "patient_id", F.col("__d"), "medication_start_date", "medication_stop_date")
-    counts = active.groupBy(*KEYS).agg(F.count_distinct("medication_code", "medication_start_date").alias("n_meds"))
+    counts = medications_by_day_pairs(index, medications)
     exposed = keyword_hits(index, medications, spec).withColumn("exposed", F.lit(1))
     first = readmissions_by_window(index, parts.pool, spec.long_window_days)
 
@@ -56,6 +51,30 @@ def recomputed_cohort(parts: ops.CohortParts) -> DataFrame:
     )
 
 
+def medications_by_day_pairs(index: DataFrame, medications: DataFrame) -> DataFrame:
+    """Distinct (code, start) pairs active on a start day of each index key: (keys, n_meds).
+
+    On a day, those are active that started before it and did not stop before it.
+    Each day is paired with the patient's earlier days that have starts or stops,
+    so the calendar bounds the pairs, however many medications there are. Only a
+    key recorded under several days is paired with the medications themselves.
+    """
+    start, stop = "medication_start_date", "medication_stop_date"
+    known = medications.where(F.col("medication_code").isNotNull() & F.col(start).isNotNull())
+    spans = longest_intervals(known, ["patient_id", "medication_code", start], stop).where(f"{stop} is null or {stop} > {start}")
+    days = index.groupBy(*KEYS).agg(F.array_distinct(F.collect_list(F.to_date(START))).alias("days"))
+
+    single = days.where(F.size("days") == 1).select(*KEYS, F.col("days")[0].alias("day"))
+    turns = F.inline(F.array(F.struct(F.col(start).alias("on"), F.lit(1).alias("n")), F.struct(F.col(stop).alias("on"), F.lit(-1).alias("n"))))
+    changes = spans.select("patient_id", turns).where("on is not null").groupBy("patient_id", "on").agg(F.sum("n").alias("n"))
+    pairs = single.select("patient_id", "day").distinct().join(changes, "patient_id").where("on < day")
+    by_day = single.join(pairs.groupBy("patient_id", "day").agg(F.sum("n").alias("n_meds")), ["patient_id", "day"]).select(*KEYS, "n_meds")
+
+    several = days.where(F.size("days") > 1).select(*KEYS, F.explode("days").alias("day"))
+    active = active_pairs(several, spans, "patient_id", F.col("day"), start, stop)
+    return by_day.union(active.groupBy(*KEYS).agg(F.count_distinct("medication_code", start).alias("n_meds")))
+
+
 def readmissions_by_window(index: DataFrame, pool: DataFrame, window_days: int) -> DataFrame:
     """The earliest start in the window after the stop, per key, start and age of the index rows: (keys, first_readmission_timestamp).
 

@@ -21,7 +21,7 @@ from cohortkit.functions.columns import contains_any, ntz
 from cohortkit.functions.parse import is_sentinel_variant
 from cohortkit.functions.temporal import age_in_years
 from cohortkit.operators.cohort import KEYS, START, STOP
-from cohortkit.operators.intervals import active_pairs
+from cohortkit.operators.intervals import active_pairs, longest_intervals
 from cohortkit.spec import CohortSpec
 
 FLAGS = ["death_at_visit_ind", "current_opioid_ind", "readmission_90_day_ind", "readmission_30_day_ind"]
@@ -240,13 +240,14 @@ def keyword_hits(cohort: DataFrame, medications: DataFrame, spec: CohortSpec) ->
     """Cohort keys with an active keyword medication on some row's start date.
 
     The build counts medications by day; this pairs days with intervals instead,
-    so that a fault in the one shows against the other. Both sides are distinct
-    per patient, which bounds the pairs by the calendar.
+    so that a fault in the one shows against the other. Of the medications that a
+    patient starts on one day, the one that lasts longest decides. So both sides
+    have at most one row per patient and day, which bounds the pairs by the calendar.
     """
     rows = cohort.select(*KEYS, F.to_date(START).alias("__d"))
     start, stop = "medication_start_date", "medication_stop_date"
     meds = medications.where(contains_any("medication_description", spec.keywords)).select("patient_id", start, stop)
-    meds = meds.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi").distinct()
+    meds = longest_intervals(meds.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi"), ["patient_id", start], stop)
     days = rows.select("patient_id", "__d").distinct()
     active = active_pairs(days, meds, "patient_id", F.col("__d"), start, stop).select("patient_id", "__d").distinct()
     return rows.join(active, ["patient_id", "__d"], "left_semi").select(*KEYS).distinct()
