@@ -442,16 +442,18 @@ def cohort_parts(encounters: DataFrame, medications: DataFrame, patients: DataFr
 
 
 def assemble_cohort(parts: CohortParts) -> DataFrame:
-    """The analysis-ready cohort: every feature attached to the index rows, counts and flags never null.
+    """The analysis-ready cohort: every feature attached to the index rows, counts and flags never null."""
+    parts = parts.materialized()
+    feats = medication_features(parts.cohort, parts.medications, parts.spec)
+    return attach_features(parts.cohort, feats, first_readmission(parts.cohort, parts.pool, parts.spec), parts.spec)
+
+
+def attach_features(cohort: DataFrame, feats: DataFrame, first: DataFrame, spec: CohortSpec) -> DataFrame:
+    """Index rows with their medication features and first readmissions.
 
     Features are aggregated to one row per key before the left joins, so the
     joins cannot multiply index rows beyond the readmission groups.
     """
-    parts = parts.materialized()
-    spec = parts.spec
-    cohort = parts.cohort
-    feats = medication_features(cohort, parts.medications, spec)
-    first = first_readmission(cohort, parts.pool, spec)
     f = first.select("patient_id", F.col("first_encounter_id").alias("encounter_id"), "first_readmission_timestamp")
     j = cohort.join(f, KEYS, "left").join(feats.drop("active_rows"), KEYS, "left")
     return j.select(

@@ -141,6 +141,7 @@ def study_relations(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_
     p = study(spark, root, spec).materialized()
     medications = ops.medications_of(p.cohort, p.medications)
     features = stored_table(ops.medication_features(p.cohort, medications, spec))
+    readmissions = stored_table(ops.first_readmission(p.cohort, p.pool, spec))
     relations = {
         "encounters": p.encounters,
         "medications": p.medications,
@@ -154,8 +155,8 @@ def study_relations(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_
         "current_meds_agg": ops.count_active_medications(features),
         "current_opioids": ops.opioid_matches(p.cohort, medications, spec),
         "current_opioids_agg": _flagged(features),
-        "readmissions": ops.first_readmission(p.cohort, p.pool, spec),
-        "overdose_cohort": stored_table(ops.assemble_cohort(p)),
+        "readmissions": readmissions,
+        "overdose_cohort": ops.attach_features(p.cohort, features, readmissions, spec),
     }
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
