@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bitmaps import may_hold, with_bits
+from cohortkit.operators.bitmaps import may_hold, with_bits
 from cohortkit.llm.skew import repeat_by_salt, salt_bit, salt_of
 from cohortkit.llm.tables import read_table
 from cohortkit.session import reliable_checkpoint

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bitmaps import may_hold, with_bits
+from cohortkit.operators.bitmaps import may_hold, with_bits
 from cohortkit.llm.simhash import spanning_links
 from cohortkit.llm.skew import repeat_by_salt, salt_bit, salt_of
 from cohortkit.llm.tables import read_table, use_small_batches

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import as_col
+
 #: 64-bit words in a set: 2 MB are broadcast, whatever the number of members.
 WORDS = 2**18
 
@@ -31,3 +35,15 @@ def may_hold(name: str, key: Column | str) -> Column:
     slot = F.pmod(F.col(key) if isinstance(key, str) else key, F.lit(64 * WORDS))
     word = F.get(F.col(name), F.floor(slot / 64).cast("int"))
     return F.call_function("shiftrightunsigned", word, (slot % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+
+def rows_of(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``on`` columns equal those of some row of ``members``, as a semi join gives.
+
+    For members that are few among all: most other rows are dropped where they
+    are read, so the join shuffles little more than it returns.
+    """
+    members = members.select(*on).distinct()
+    some = with_bits(rows, members.select(F.xxhash64(*on)), "__bits").where(may_hold("__bits", F.xxhash64(*on)))
+    # A semi join would be moved before the filter and shuffle all rows.
+    return some.drop("__bits").join(members, list(on)).select(*map(as_col, rows.columns))

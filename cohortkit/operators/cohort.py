@@ -9,7 +9,7 @@ All operators are lazy ``DataFrame -> DataFrame`` functions parameterized by a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import contains_any, days, ntz
 from cohortkit.functions.temporal import age_in_years, epoch_seconds
 from cohortkit.operators.asof import asof_lookup
+from cohortkit.operators.bitmaps import rows_of
 from cohortkit.operators.intervals import active_counts, active_pairs
 from cohortkit.spec import CohortSpec
 from cohortkit.session import stored_table
@@ -136,12 +137,13 @@ def selection_steps(encounters: DataFrame, patients: DataFrame, spec: CohortSpec
 
 
 def medications_of(cohort: DataFrame, medications: DataFrame) -> DataFrame:
-    """The medications of the patients in ``cohort``, stored once.
+    """The distinct medications of the patients in ``cohort``, stored once.
 
-    A study's patients are few among all patients. Only their rows are
-    deduplicated and counted, and the full table is scanned a single time.
+    A study's patients are few among all patients. Only their rows are shuffled,
+    deduplicated and counted, and the full table is scanned a single time, if
+    ``medications`` still has its repeats.
     """
-    return stored_table(medications.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi"))
+    return stored_table(rows_of(medications, cohort, ["patient_id"]).distinct())
 
 
 def active_medications(cohort: DataFrame, medications: DataFrame) -> DataFrame:
@@ -405,7 +407,11 @@ def _flag_columns(spec: CohortSpec):
 
 @dataclass(frozen=True)
 class CohortParts:
-    """The intermediate relations of one cohort build, shared by the features and the checks."""
+    """The intermediate relations of one cohort build, shared by the features and the checks.
+
+    ``medication_rows`` are the medications with exact repeats, for steps that
+    select a few patients' rows before they compare any.
+    """
 
     encounters: DataFrame
     medications: DataFrame
@@ -415,6 +421,7 @@ class CohortParts:
     pool: DataFrame
     cohort: DataFrame
     spec: CohortSpec
+    medication_rows: DataFrame
 
     def materialized(self) -> CohortParts:
         """The same parts with the follow-up pool computed once and stored.
@@ -427,24 +434,24 @@ class CohortParts:
         would otherwise replay.
         """
         pool = stored_table(self.pool)
-        return CohortParts(
-            self.encounters, self.medications, self.patients, self.qualifying, self.aged, pool, age_band(pool, self.spec), self.spec
-        )
+        return replace(self, pool=pool, cohort=age_band(pool, self.spec))
 
 
-def cohort_parts(encounters: DataFrame, medications: DataFrame, patients: DataFrame, spec: CohortSpec) -> CohortParts:
+def cohort_parts(
+    encounters: DataFrame, medications: DataFrame, patients: DataFrame, spec: CohortSpec, medication_rows: DataFrame | None = None
+) -> CohortParts:
     """Selection stages from normalized relations: qualifying → aged → pool → age band."""
     q = qualifying_encounters(encounters, spec)
     a = attach_age(q, patients)
     p = followup_pool(a, spec)
     c = age_band(p, spec)
-    return CohortParts(encounters, medications, patients, q, a, p, c, spec)
+    return CohortParts(encounters, medications, patients, q, a, p, c, spec, medications if medication_rows is None else medication_rows)
 
 
 def assemble_cohort(parts: CohortParts) -> DataFrame:
     """The analysis-ready cohort: every feature attached to the index rows, counts and flags never null."""
     parts = parts.materialized()
-    feats = medication_features(parts.cohort, parts.medications, parts.spec)
+    feats = medication_features(parts.cohort, parts.medication_rows, parts.spec)
     return attach_features(parts.cohort, feats, first_readmission(parts.cohort, parts.pool, parts.spec), parts.spec)
 
 

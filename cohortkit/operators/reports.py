@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import as_col
 from cohortkit.functions.parse import na_to_null, parse_timestamp
 from cohortkit.functions.temporal import minutes_between
+from cohortkit.operators.bitmaps import rows_of
 from cohortkit.operators.cohort import START, STOP, active_medication_counts_by_day, medications_of
 from cohortkit.operators.intervals import active_counts
 from cohortkit.spec import CohortSpec
@@ -166,7 +167,7 @@ def care_costs(cohort: DataFrame, encounters: DataFrame, medications: DataFrame,
 
     def charges(raw: DataFrame, encounter: str, amount: str) -> DataFrame:
         rows = raw.withColumns({"patient_id": F.col("PATIENT"), "encounter_id": F.col(encounter)})
-        rows = rows.join(keys, ["patient_id", "encounter_id"], "left_semi").distinct()
+        rows = rows_of(rows, keys, ["patient_id", "encounter_id"]).distinct()
         value = F.when(F.col(amount).rlike(AMOUNT), F.col(amount).try_cast("decimal(18,2)"))
         return rows.withColumn("charge", value).groupBy("patient_id", "encounter_id")
 

@@ -41,6 +41,11 @@ PATIENT_COLUMNS = ("patient_id", "birthdate", "deathdate")
 
 def normalize_encounters(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated encounters with parsed start and stop times."""
+    return encounter_rows(raw).distinct()
+
+
+def encounter_rows(raw: DataFrame) -> DataFrame:
+    """:func:`normalize_encounters` with exact repeats, for jobs that select or sum up rows first."""
     return raw.select(
         na_to_null("PATIENT").alias("patient_id"),
         na_to_null("Id").alias("encounter_id"),
@@ -49,7 +54,7 @@ def normalize_encounters(raw: DataFrame) -> DataFrame:
         parse_timestamp(na_to_null("START")).alias("encounter_start_timestamp"),
         parse_timestamp(na_to_null("STOP")).alias("encounter_stop_timestamp"),
         na_to_null("REASONDESCRIPTION").alias("encounter_reason"),
-    ).distinct()
+    )
 
 
 def normalize_medications(raw: DataFrame) -> DataFrame:
@@ -58,6 +63,11 @@ def normalize_medications(raw: DataFrame) -> DataFrame:
     Codes stay text so leading zeros survive. Payer, cost, dispense and reason
     columns are dropped before the ``distinct``, so rows differing only there merge.
     """
+    return medication_rows(raw).distinct()
+
+
+def medication_rows(raw: DataFrame) -> DataFrame:
+    """:func:`normalize_medications` with exact repeats, for jobs that select or sum up rows first."""
     return raw.select(
         na_to_null("PATIENT").alias("patient_id"),
         na_to_null("ENCOUNTER").alias("encounter_id"),
@@ -65,7 +75,7 @@ def normalize_medications(raw: DataFrame) -> DataFrame:
         na_to_null("DESCRIPTION").alias("medication_description"),
         parse_date(na_to_null("START")).alias("medication_start_date"),
         parse_date(na_to_null("STOP")).alias("medication_stop_date"),
-    ).distinct()
+    )
 
 
 def normalize_patients(raw: DataFrame) -> DataFrame:
