@@ -28,7 +28,7 @@ def recomputed_cohort(parts: ops.CohortParts) -> DataFrame:
     """
     parts, spec = parts.materialized(), parts.spec
     index = parts.cohort
-    medications = ops.medications_of(index, parts.medications)
+    medications = ops.medications_of(index, parts.medication_rows)
 
     counts = medications_by_day_pairs(index, medications)
     exposed = keyword_hits(index, medications, spec).withColumn("exposed", F.lit(1))

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import contains_any
 from cohortkit.operators import cohort as ops
 from cohortkit.session import stored_table
-from cohortkit.sources.normalize import load_normalized
+from cohortkit.sources.normalize import load_normalized, medication_rows
 from cohortkit.sources.tables import RawSources
 from cohortkit.spec import OVERDOSE_STUDY, CohortSpec
 
 
 def study(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_STUDY, fmt: str = "parquet") -> ops.CohortParts:
     """Normalized relations and selection stages of one dataset root."""
-    rel = load_normalized(RawSources(spark, root, fmt))
-    return ops.cohort_parts(rel["encounters"], rel["medications"], rel["patients"], spec)
+    sources = RawSources(spark, root, fmt)
+    rel = load_normalized(sources)
+    return ops.cohort_parts(rel["encounters"], rel["medications"], rel["patients"], spec, medication_rows(sources.medications))
 
 
 def normalize_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -65,19 +66,19 @@ def age_band_cohort(spark: SparkSession, root: str) -> DataFrame:
 def active_medications(spark: SparkSession, root: str) -> DataFrame:
     """Per index encounter, the medications active on its start date."""
     p = study(spark, root).materialized()
-    return ops.active_medications(p.cohort, ops.medications_of(p.cohort, p.medications))
+    return ops.active_medications(p.cohort, ops.medications_of(p.cohort, p.medication_rows))
 
 
 def count_active_medications(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active (code, start) pairs per index encounter that has an active medication."""
     p = study(spark, root).materialized()
-    return ops.count_active_medications(ops.medication_features(p.cohort, p.medications, p.spec))
+    return ops.count_active_medications(ops.medication_features(p.cohort, p.medication_rows, p.spec))
 
 
 def opioid_medication_matches(spark: SparkSession, root: str) -> DataFrame:
     """Active medications whose description names a study keyword."""
     p = study(spark, root).materialized()
-    meds = p.medications.where(contains_any("medication_description", p.spec.keywords))
+    meds = p.medication_rows.where(contains_any("medication_description", p.spec.keywords))
     return ops.opioid_matches(p.cohort, ops.medications_of(p.cohort, meds), p.spec)
 
 
@@ -88,7 +89,7 @@ def opioid_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def opioid_flags_of(p: ops.CohortParts) -> DataFrame:
     """The keys of index encounters with an active keyword medication, and a flag of 1."""
-    return _flagged(ops.medication_features(p.cohort, p.medications, p.spec))
+    return _flagged(ops.medication_features(p.cohort, p.medication_rows, p.spec))
 
 
 def first_readmission(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +140,7 @@ def study_relations(spark: SparkSession, root: str, spec: CohortSpec = OVERDOSE_
     The views stay in the caller's session and replace others of the same name.
     """
     p = study(spark, root, spec).materialized()
-    medications = ops.medications_of(p.cohort, p.medications)
+    medications = ops.medications_of(p.cohort, p.medication_rows)
     features = stored_table(ops.medication_features(p.cohort, medications, spec))
     readmissions = stored_table(ops.first_readmission(p.cohort, p.pool, spec))
     relations = {
