@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import contains_any, ntz
 from cohortkit.functions.parse import is_sentinel_variant
 from cohortkit.functions.temporal import age_in_years
+from cohortkit.operators.bitmaps import rows_of
 from cohortkit.operators.cohort import KEYS, START, STOP
 from cohortkit.operators.intervals import active_pairs, longest_intervals
 from cohortkit.spec import CohortSpec
@@ -247,7 +248,7 @@ def keyword_hits(cohort: DataFrame, medications: DataFrame, spec: CohortSpec) ->
     rows = cohort.select(*KEYS, F.to_date(START).alias("__d"))
     start, stop = "medication_start_date", "medication_stop_date"
     meds = medications.where(contains_any("medication_description", spec.keywords)).select("patient_id", start, stop)
-    meds = longest_intervals(meds.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi"), ["patient_id", start], stop)
+    meds = longest_intervals(rows_of(meds, cohort, ["patient_id"]), ["patient_id", start], stop)
     days = rows.select("patient_id", "__d").distinct()
     active = active_pairs(days, meds, "patient_id", F.col("__d"), start, stop).select("patient_id", "__d").distinct()
     return rows.join(active, ["patient_id", "__d"], "left_semi").select(*KEYS).distinct()

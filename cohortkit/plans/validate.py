@@ -72,7 +72,7 @@ class Build:
             p = p.materialized()
             first = ops.first_readmission(p.cohort, p.pool, s).withColumnRenamed("first_encounter_id", "encounter_id")
             # Keyword flags have one row per key, which multiplies nothing.
-            matches = [ops.active_row_counts(p.cohort, p.medications), first.groupBy(*ops.KEYS).agg(F.count(F.lit(1)).alias("matches"))]
+            matches = [ops.active_row_counts(p.cohort, p.medication_rows), first.groupBy(*ops.KEYS).agg(F.count(F.lit(1)).alias("matches"))]
             return q.check_fanout(p.cohort, matches, c)
         if name == "sentinel_leaks":
             return q.sentinel_leaks(
@@ -96,7 +96,7 @@ class Build:
         if name == "check_death_flag":
             return q.death_flag(c, p.patients, p.encounters, corrected)
         if name == "check_opioid_flag":
-            return q.opioid_flag(c, p.medications, s, corrected)
+            return q.opioid_flag(c, p.medication_rows, s, corrected)
         if name == "check_readmission_implication":
             return q.readmission_implication(c)
         if name == "check_readmission_nullity":
