@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parse import na_to_null, parse_date, parse_timestamp
+from cohortkit.operators.bitmaps import rows_of
 from cohortkit.operators.cohort import START
 from cohortkit.operators.intervals import active_counts
+from cohortkit.session import stored_table
 
 
 def history_features(
@@ -20,16 +22,17 @@ def history_features(
     its moments. No index encounter is paired with the patient's records, and no
     window holds more than a patient's days or one day's moments.
 
-    ``medications`` and ``encounters`` are normalized, the other two raw.
+    ``medications`` and ``encounters`` are normalized, the other two raw. Repeated
+    rows change nothing.
     Records without a valid start never count.
     """
     index = cohort.select("patient_id", "encounter_id", START).distinct().withColumn("day", F.to_date(START))
     patients = index.select("patient_id").distinct()
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return rows.join(patients, "patient_id", "left_semi")
+        return rows_of(rows, patients, ["patient_id"])
 
-    moments = _moments(theirs(encounters.select("patient_id", "encounter_id", START, "encounter_reason")), reason)
+    moments = stored_table(_moments(theirs(encounters.select("patient_id", "encounter_id", START, "encounter_reason")), reason))
     codes = theirs(medications).where("medication_code is not null").groupBy("patient_id", "medication_code")
     done = procedures.select(na_to_null("PATIENT").alias("patient_id"), na_to_null("CODE").alias("code"), parse_timestamp("DATE").cast("date").alias("day"))
     one, never = F.lit(1), F.lit(None).cast("date")

@@ -9,6 +9,7 @@ from cohortkit.operators.history import history_features
 from cohortkit.operators.model import held_out_scores, train_and_score, yearly_metrics
 from cohortkit.plans.cohort import build_overdose_cohort, opioid_flags_of, study
 from cohortkit.plans.output import output_path
+from cohortkit.sources.normalize import encounter_rows
 from cohortkit.sources.tables import RawSources
 
 
@@ -96,4 +97,4 @@ def patient_history_features(spark: SparkSession, root: str) -> DataFrame:
     """Each index encounter with the patient's recorded history before it."""
     raw = RawSources(spark, root)
     p = study(spark, root).materialized()
-    return history_features(p.cohort, p.encounters, p.medications, raw.procedures, raw.allergies, p.spec.reason)
+    return history_features(p.cohort, encounter_rows(raw.encounters), p.medication_rows, raw.procedures, raw.allergies, p.spec.reason)
