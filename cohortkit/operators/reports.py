@@ -109,10 +109,10 @@ def description_use(cohort: DataFrame, medications: DataFrame) -> DataFrame:
     """
     index = cohort.select("patient_id", "encounter_id", F.to_date(START).alias("day")).where("day is not null").distinct()
     meds = medications_of(index, medications.where(F.col("medication_description").isNotNull()))
-    last = index.agg(F.max(F.year("day")).alias("last"))
+    last = index.groupBy("patient_id").agg(F.max(F.year("day")).alias("last"))
     start, stop = F.year("medication_start_date"), F.least(F.year("medication_stop_date"), F.col("last"))  # least skips nulls
     descriptions = (
-        meds.crossJoin(F.broadcast(last))  # one row
+        meds.join(last, "patient_id")
         .where(start <= stop)
         .select("patient_id", "medication_description", F.explode(F.sequence(start, stop)).alias("year"))
         .distinct()
