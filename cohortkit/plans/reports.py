@@ -40,14 +40,14 @@ def cohort_patient_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_active_medications(spark: SparkSession, root: str) -> DataFrame:
     """The twenty descriptions active at the most index encounters."""
-    p = study(spark, root)
-    return rep.top_descriptions(p.cohort, p.medications)
+    p = study(spark, root).materialized()
+    return rep.top_descriptions(p.cohort, p.medication_rows)
 
 
 def top_active_medications_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The descriptions active at index encounters, ranked within each year."""
-    p = study(spark, root)
-    return rep.descriptions_by_year(p.cohort, p.medications)
+    p = study(spark, root).materialized()
+    return rep.descriptions_by_year(p.cohort, p.medication_rows)
 
 
 def overdose_care_costs(spark: SparkSession, root: str) -> DataFrame:
