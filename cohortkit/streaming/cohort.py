@@ -72,7 +72,12 @@ def patient_bucket(patient_id: Column, n: int) -> Column:
 
 
 def rebuild_patients(spark: SparkSession, loc: str, named: DataFrame, spec: CohortSpec) -> None:
-    """Recompute the cohort of the patients in ``named`` (patient_id, bucket) from all their landed rows, as a new revision."""
+    """Recompute the cohort of the patients in ``named`` (patient_id, bucket) from all their landed rows, as a new revision.
+
+    A batch may name every patient. Only overdose encounters are therefore
+    compared with the names, and of medications and patients only the rows that
+    belong to encounters left by that are shuffled and deduplicated.
+    """
     named = reliable_checkpoint(named.where("patient_id is not null").distinct())
     buckets = [r["bucket"] for r in named.select("bucket").distinct().collect()]
     if not buckets:
@@ -80,9 +85,7 @@ def rebuild_patients(spark: SparkSession, loc: str, named: DataFrame, spec: Coho
 
     def landed(name: str) -> DataFrame | None:
         rows = _stored(spark, f"{loc}/landing/{name}")
-        if rows is None:
-            return None
-        return rows.where(F.col("bucket").isin(buckets)).drop("batch_id").join(named.select("patient_id"), "patient_id", "left_semi")
+        return None if rows is None else rows.where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
 
     enc, med, pat = landed("encounters"), landed("medications"), landed("patients")
     if enc is None or pat is None:
@@ -91,9 +94,9 @@ def rebuild_patients(spark: SparkSession, loc: str, named: DataFrame, spec: Coho
         med = spark.createDataFrame(
             [],
             "patient_id string, encounter_id string, medication_code string, medication_description string, "
-            "medication_start_date date, medication_stop_date date, bucket int",
+            "medication_start_date date, medication_stop_date date",
         )
-    parts = cohort_parts(enc.drop("bucket").distinct(), med.drop("bucket").distinct(), pat.drop("bucket"), spec)
+    parts = cohort_parts(enc.join(named.select("patient_id"), "patient_id", "left_semi"), med, pat, spec)
     earlier = _stored(spark, f"{loc}/revised")
     revision = 1 if earlier is None else 1 + earlier.agg(F.max("revision")).first()[0]
     assemble_cohort(parts).write.mode("overwrite").parquet(f"{loc}/table/revision={revision}")

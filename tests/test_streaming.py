@@ -76,3 +76,14 @@ def test_a_batch_rebuilds_only_the_patients_it_names(spark, sf0001, tmp_path):
     assert [r.patient_id for r in revised.collect()] == [patient]
     assert {r[0] for r in set(after) ^ set(before)} == {patient}
     assert len(after) == len(before)
+
+
+def test_a_batch_selects_medications_before_it_shuffles_any(spark, sf0001, tmp_path, monkeypatch):
+    """A batch that names every patient must not compare or join all medications to find those of the few cohort patients."""
+    seen, assemble = [], stream_cohort.assemble_cohort
+    monkeypatch.setattr(stream_cohort, "assemble_cohort", lambda parts: seen.append(parts) or assemble(parts))
+    stream_cohort.stream_overdose_cohort(spark, sf0001, str(tmp_path))
+    for parts in seen:
+        plan = parts.medication_rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
+    assert seen
