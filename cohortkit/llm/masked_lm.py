@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ CLASSES, CLASS_WORDS = 64, 64
 #: Positions a prediction looks at, and the sizes of embeddings and the hidden layer.
 CONTEXT, SIZE = (-2, -1, 1, 2), 32
 BATCH, RATE = 8192, 0.15
+#: The next most frequent words, whose exact counts every task has at hand. Only words beyond them are looked up by a join.
+LISTED_WORDS = 65_536
 #: Different words a task counts before it sends them on.
 COUNTED_WORDS = 500_000
 
@@ -39,8 +42,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Every task trains a copy of the network on all its texts, starting from the
     same weights, and the copies are averaged by their numbers of words. Only
-    the frequent words and one set of weights reach the driver, both of fixed
-    size.
+    the more frequent words and one set of weights reach the driver, both of
+    fixed size.
 
     Words are parted by white space and ASCII-lower-cased. A text without words,
     or null, has score 0 and no mean. Repeated rows are scored each time. Texts
@@ -49,18 +52,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counts = stored_table(word_counts(texts))
-    frequent = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES * CLASS_WORDS).collect()]
+    top = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES * CLASS_WORDS + LISTED_WORDS).collect()]
+    frequent, listed = [w for w, _ in top[: CLASSES * CLASS_WORDS]], top[CLASSES * CLASS_WORDS :]
     network = trained_network(texts, frequent, seed)
 
+    total = (counts.agg(F.sum("n")).first()[0] or 0) - sum(n for _, n in top[: len(frequent)]) or 1
+    log_shares = {w: math.log(n / total) for w, n in listed}
     scored = reliable_checkpoint(
-        texts.mapInArrow(_scored(network, frequent), "doc_id long, words long, known double, rare array<struct<word: binary, times: int>>").withColumn(
-            "row", F.monotonically_increasing_id()
-        )
+        texts.mapInArrow(
+            _scored(network, frequent, log_shares), "doc_id long, words long, known double, rare array<struct<word: binary, times: int>>"
+        ).withColumn("row", F.monotonically_increasing_id())
     )
     # No word left is frequent enough to overload a task.
-    rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in frequent], "word binary")), "word", "left_anti")
-    total = rare.agg(F.sum("n")).first()[0] or 1
-    shares = scored.select("row", F.inline("rare")).join(rare, "word").groupBy("row").agg(F.sum(F.col("times") * F.log(F.col("n") / total)).alias("shares"))
+    shares = scored.select("row", F.inline("rare")).join(counts, "word").groupBy("row").agg(F.sum(F.col("times") * F.log(F.col("n") / total)).alias("shares"))
     score = F.col("known") + F.coalesce("shares", F.lit(0.0))
     return scored.join(shares, "row", "left").select(
         "doc_id", "words", score.alias("log_likelihood"), F.when(F.col("words") > 0, score / F.col("words")).alias("per_word")
@@ -130,8 +134,10 @@ class Network:
         own = np.where(ids < self.words, ids // CLASS_WORDS, last).astype(np.int16)
         order = np.argsort(own, kind="stable")
         ids, around, own, at = ids[order], around.take(order, axis=0), own[order], np.arange(len(ids))
-        inputs = w["embeddings"].take(around.ravel(), axis=0).reshape(len(ids), len(CONTEXT) * SIZE)
-        hidden = np.tanh(inputs @ w["hidden"] + w["hidden_bias"]).T.copy()
+        # What a neighbour adds to the hidden layer depends on its id and place alone, and ids are fewer than positions.
+        added = np.matmul(w["embeddings"], w["hidden"].reshape(len(CONTEXT), SIZE, SIZE))
+        hidden = sum(table.take(place, axis=0) for table, place in zip(added, around.T, strict=True))
+        hidden = np.tanh(hidden + w["hidden_bias"]).T.copy()
         chances = softmax(w["classes"] @ hidden + w["class_bias"][:, None])
         result = chances[own, at]
         if step is not None:
@@ -153,8 +159,10 @@ class Network:
                 back[:, a:b] += outputs.T @ within
         if step is not None:
             back *= 1 - hidden * hidden
-            gradients |= {"hidden": (back @ inputs).T, "hidden_bias": back.sum(axis=1)}
-            gradients["embeddings"] = summed_by_id(w["hidden"] @ back, around, len(w["embeddings"]))
+            sums = summed_by_id(back, around, len(w["embeddings"]))
+            gradients["hidden"] = (sums @ w["embeddings"]).reshape(SIZE, -1).T
+            gradients["hidden_bias"] = back.sum(axis=1)
+            gradients["embeddings"] = sums.T @ w["hidden"].reshape(len(CONTEXT), SIZE, SIZE).transpose(2, 0, 1).reshape(-1, SIZE)
             for name, g in gradients.items():
                 g /= len(ids) ** 0.5
                 step[name] += g * g
@@ -172,11 +180,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def summed_by_id(columns: np.ndarray, around: np.ndarray, n: int) -> np.ndarray:
-    """What each of ``n`` embeddings gets from all positions that it stands next to."""
-    parts = columns.reshape(len(CONTEXT), SIZE, -1)
-    ids = around.T.ravel()
-    return np.stack([np.bincount(ids, parts[:, k].ravel(), n) for k in range(SIZE)], axis=1).astype(np.float32)
+def summed_by_id(rows: np.ndarray, around: np.ndarray, n: int) -> np.ndarray:
+    """Each of ``rows``, one value per position, summed by place and id of the neighbours: a row per row and place, a column per id."""
+    ids = (around + n * np.arange(len(CONTEXT))).T.ravel()
+    sums = np.empty((len(rows), len(CONTEXT) * n), np.float32)
+    for into, row in zip(sums, rows, strict=True):
+        into[:] = np.bincount(ids, np.tile(row, len(CONTEXT)), sums.shape[1])
+    return sums.reshape(-1, n)
 
 
 def positions(texts: Sequence[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +224,7 @@ def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> N
     return start.with_flat(np.array(found)) if found else start
 
 
-def _scored(network: Network, frequent: Sequence[bytes]):
+def _scored(network: Network, frequent: Sequence[bytes], log_shares: dict[bytes, float]):
     known = {w: k for k, w in enumerate(frequent)}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +236,9 @@ def _scored(network: Network, frequent: Sequence[bytes]):
             for a in range(0, len(ids), BATCH):
                 part = slice(a, a + BATCH)
                 total += np.bincount(owner[part], network.log_chances(around[part], ids[part]), len(total))
-            rare = [Counter(w for w in words if w not in known) for words in texts]
+            others = [[w for w in words if w not in known] for words in texts]
+            total += [sum(log_shares[w] for w in words if w in log_shares) for words in others]
+            rare = [Counter([w for w in words if w not in log_shares]) for words in others]
             words = pa.array(chain.from_iterable(rare), pa.binary())
             times = pa.array(chain.from_iterable(r.values() for r in rare), pa.int32())
             ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)

@@ -102,3 +102,23 @@ def test_exact_counts_shape_the_score_of_rare_words(spark):
     rows += [(1000, "c0001 c0002 once c0003 c0004"), (1001, "c0001 c0002 thrice c0003 c0004"), (1002, "thrice"), (1003, "thrice")]
     score = {r.doc_id: r.log_likelihood for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
     assert score[1001] - score[1000] == pytest.approx(np.log(3), abs=1e-5)
+
+
+def test_scores_do_not_depend_on_how_many_counts_the_tasks_hold(spark, monkeypatch):
+    """A rare word's share is the same whether a task has its count at hand or a join looks it up."""
+    monkeypatch.setattr(masked_lm, "CLASSES", 1)
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{min(rng.randrange(300), rng.randrange(300))}" for _ in range(rng.randrange(30)))) for i in range(200)]
+    df, found = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), []
+    for listed in (0, 50, 1000):
+        monkeypatch.setattr(masked_lm, "LISTED_WORDS", listed)
+        found.append([r.log_likelihood for r in score_texts(df).orderBy("doc_id").collect()])
+    assert found[0] == pytest.approx(found[1]) and found[0] == pytest.approx(found[2])
+
+
+def test_neighbours_get_the_sum_over_their_positions():
+    rng = np.random.default_rng(5)
+    rows, around = rng.normal(size=(3, 50)).astype(np.float32), rng.integers(0, 7, size=(50, 4))
+    sums = masked_lm.summed_by_id(rows, around, 7).reshape(3, 4, 7)
+    for row, place, word in np.ndindex(sums.shape):
+        assert sums[row, place, word] == pytest.approx(rows[row][around[:, place] == word].sum(), abs=1e-5)
