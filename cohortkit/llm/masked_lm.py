@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,8 @@ CLASSES, CLASS_WORDS = 64, 64
 #: Positions a prediction looks at, and the sizes of embeddings and the hidden layer.
 CONTEXT, SIZE = (-2, -1, 1, 2), 32
 BATCH, RATE = 8192, 0.15
+#: Positions scored at once, and those whose intermediate values fit a processor's cache. Unlike ``BATCH`` they do not change a result.
+SCORED, BLOCK = 4 * BATCH, 1024
 #: The next most frequent words, whose exact counts every task has at hand. Only words beyond them are looked up by a join.
 LISTED_WORDS = 65_536
 #: Different words a task counts before it sends them on.
@@ -71,25 +72,38 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def words_of(texts: pa.Array) -> pa.Array:
+    """The list of words of every text; null for a text without any."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return words.cast(pa.list_(pa.binary()))
+
+
+def sizes_of(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+
+
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each word stands among the ``known`` ones; their number if it does not."""
+    return pc.fill_null(pc.index_in(words, value_set=known), len(known)).to_numpy()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) for every word of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        held: list[pa.Table] = []
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                if len(counts) > COUNTED_WORDS:
-                    yield send(counts)
-                    counts = Counter()
-        yield send(counts)
+            held.append(pa.table(pc.value_counts(words_of(batch.column(0)).flatten()).flatten(), ["word", "n"]))
+            if sum(map(len, held)) > 2 * COUNTED_WORDS:
+                held = [merged(held)]
+                if len(held[0]) > COUNTED_WORDS:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from merged(held).to_batches()
 
-    def send(counts: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    def merged(counts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -133,25 +147,39 @@ class Network:
         # Words are in order of frequency, and so are their classes; rare words share the last one.
         own = np.where(ids < self.words, ids // CLASS_WORDS, last).astype(np.int16)
         order = np.argsort(own, kind="stable")
-        ids, around, own, at = ids[order], around.take(order, axis=0), own[order], np.arange(len(ids))
-        # What a neighbour adds to the hidden layer depends on its id and place alone, and ids are fewer than positions.
-        added = np.matmul(w["embeddings"], w["hidden"].reshape(len(CONTEXT), SIZE, SIZE))
-        hidden = sum(table.take(place, axis=0) for table, place in zip(added, around.T, strict=True))
-        hidden = np.tanh(hidden + w["hidden_bias"]).T.copy()
-        chances = softmax(w["classes"] @ hidden + w["class_bias"][:, None])
-        result = chances[own, at]
+        ids, own, at = ids[order], own[order], np.arange(len(ids))
+        # What a neighbour adds to the hidden layer depends on its id and place alone, and the ids seen here are fewer than positions.
+        seen = np.flatnonzero(np.bincount(around.ravel(), minlength=len(w["embeddings"])))
+        number = np.zeros(len(w["embeddings"]), np.int64)
+        number[seen] = np.arange(len(seen))
+        around = number.take(around.take(order, axis=0))
+        embeddings, mix = w["embeddings"][seen], w["hidden"].reshape(len(CONTEXT), SIZE, SIZE)
+        added = embeddings @ mix
+        added[0] += w["hidden_bias"]
+        hidden, result = np.empty((SIZE, len(ids)), np.float32), np.empty(len(ids), np.float32)
         if step is not None:
-            chances[own, at] -= 1
-            back = w["classes"].T @ chances
-            gradients = {"classes": chances @ hidden.T, "class_bias": chances.sum(axis=1)}
-            gradients |= {name: np.zeros_like(w[name]) for name in ("outputs", "output_bias")}
+            back, gradients = np.empty_like(hidden), {name: np.zeros_like(w[name]) for name in ("classes", "class_bias", "outputs", "output_bias")}
+        for a in range(0, len(ids), BLOCK):
+            part = slice(a, a + BLOCK)
+            inner = added[0].take(around[part, 0], axis=0)
+            for table, place in zip(added[1:], around[part].T[1:], strict=True):
+                inner += table.take(place, axis=0)
+            near = np.tanh(inner, out=inner).T
+            hidden[:, part] = near
+            chances, place = softmax(w["classes"] @ near, w["class_bias"]), (own[part], at[: len(inner)])
+            result[part] = chances[place]
+            if step is not None:
+                chances[place] -= 1
+                back[:, part] = w["classes"].T @ chances
+                gradients["classes"] += chances @ inner
+                gradients["class_bias"] += chances.sum(axis=1)
         edges = np.searchsorted(own, np.arange(last + 1, dtype=np.int16)).tolist()
         for k, (a, b) in enumerate(zip(edges, edges[1:])):
             if a == b:
                 continue
             words = slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
             outputs, place = w["outputs"][words], (ids[a:b] - k * CLASS_WORDS, at[: b - a])
-            within = softmax(outputs @ hidden[:, a:b] + w["output_bias"][words, None])
+            within = softmax(outputs @ hidden[:, a:b], w["output_bias"][words])
             result[a:b] *= within[place]
             if step is not None:
                 within[place] -= 1
@@ -159,59 +187,63 @@ class Network:
                 back[:, a:b] += outputs.T @ within
         if step is not None:
             back *= 1 - hidden * hidden
-            sums = summed_by_id(back, around, len(w["embeddings"]))
-            gradients["hidden"] = (sums @ w["embeddings"]).reshape(SIZE, -1).T
+            sums = summed_by_id(back, around, len(seen))
+            gradients["hidden"] = (sums @ embeddings).reshape(SIZE, -1).T
             gradients["hidden_bias"] = back.sum(axis=1)
-            gradients["embeddings"] = sums.T @ w["hidden"].reshape(len(CONTEXT), SIZE, SIZE).transpose(2, 0, 1).reshape(-1, SIZE)
+            gradients["embeddings"] = sums.T @ mix.transpose(2, 0, 1).reshape(-1, SIZE)
             for name, g in gradients.items():
                 g /= len(ids) ** 0.5
-                step[name] += g * g
-                w[name] -= RATE * g / np.sqrt(step[name] + 1e-6)
+                rows = seen if name == "embeddings" else slice(None)
+                squares = step[name][rows] + g * g
+                step[name][rows] = squares
+                w[name][rows] -= RATE * g / np.sqrt(squares + 1e-6)
         logs = np.empty(len(ids))
         logs[order] = np.log(result + 1e-30)
         return logs
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
+def softmax(x: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Probabilities per column."""
+    x += bias[:, None]
     x -= x.max(axis=0)
     np.exp(x, out=x)
-    x /= x.sum(axis=0)
+    x *= 1 / x.sum(axis=0)
     return x
 
 
 def summed_by_id(rows: np.ndarray, around: np.ndarray, n: int) -> np.ndarray:
     """Each of ``rows``, one value per position, summed by place and id of the neighbours: a row per row and place, a column per id."""
-    ids = (around + n * np.arange(len(CONTEXT))).T.ravel()
-    sums = np.empty((len(rows), len(CONTEXT) * n), np.float32)
+    sums, places = np.empty((len(rows), len(CONTEXT), n), np.float32), np.ascontiguousarray(around.T)
     for into, row in zip(sums, rows, strict=True):
-        into[:] = np.bincount(ids, np.tile(row, len(CONTEXT)), sums.shape[1])
+        row = row.astype(np.float64)  # once, not for each sum
+        for place, ids in enumerate(places):
+            into[place] = np.bincount(ids, row, n)
     return sums.reshape(-1, n)
 
 
-def positions(texts: Sequence[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def positions(texts: pa.Array | Sequence[list[bytes]], known: pa.Array | Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words of all texts in a row and, for each, the ids around it.
 
     Words that are not ``known`` have the id after the last, and beyond a text's ends lies the one after that.
     """
-    sizes, gap = np.array([len(t) for t in texts], dtype=np.int64), max(map(abs, CONTEXT))
-    total = int(sizes.sum())
-    ids = np.fromiter(map(known.get, chain.from_iterable(texts), repeat(len(known))), dtype=np.int64, count=total)
-    at = np.arange(total) + gap * (np.repeat(np.arange(len(texts)), sizes) + 1)
-    padded = np.full(total + gap * (len(texts) + 1), len(known) + 1)
+    texts, known = pa.array(texts, pa.list_(pa.binary())), pa.array(known, pa.binary())
+    sizes, gap = sizes_of(texts), max(map(abs, CONTEXT))
+    ids = places_in(known, texts.flatten()).astype(np.int64)
+    at = np.arange(len(ids)) + gap * (np.repeat(np.arange(len(texts)), sizes) + 1)
+    padded = np.full(len(ids) + gap * (len(texts) + 1), len(known) + 1)
     padded[at] = ids
     return ids, padded[at[:, None] + np.array(CONTEXT)]
 
 
 def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> Network:
     """The average of networks that the tasks train on all their texts."""
-    start, known = Network.initial(len(frequent), np.random.default_rng(seed)), {w: k for k, w in enumerate(frequent)}
+    start, known = Network.initial(len(frequent), np.random.default_rng(seed)), pa.array(frequent, pa.binary())
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n = start.with_flat(start.flat().copy()), 0
         step = {k: np.zeros_like(w) for k, w in network.weights.items()}
         for batch in batches:
-            ids, around = positions([words_of(t.as_py()) for t in batch.column(0)], known)
+            ids, around = positions(words_of(batch.column(0)), known)
             for a in range(0, len(ids), BATCH):
                 network.log_chances(around[a : a + BATCH], ids[a : a + BATCH], step)
             n += len(ids)
@@ -225,26 +257,38 @@ def trained_network(texts: DataFrame, frequent: Sequence[bytes], seed: int) -> N
 
 
 def _scored(network: Network, frequent: Sequence[bytes], log_shares: dict[bytes, float]):
-    known = {w: k for k, w in enumerate(frequent)}
+    known, listed = pa.array(frequent, pa.binary()), pa.array(log_shares, pa.binary())
+    shares = np.array([*log_shares.values(), 0.0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [words_of(t.as_py()) for t in batch.column("text")]
+            texts = words_of(batch.column("text"))
             ids, around = positions(texts, known)
-            sizes = np.array([len(words) for words in texts])
+            sizes = sizes_of(texts)
+            # Positions that agree in their word and all words around it are scored once, in the order of their words.
+            key = ids
+            for place in around.T:
+                key = key * (len(known) + 2) + place
+            different, where = np.unique(key, return_inverse=True)
+            chosen, logs = np.empty(len(different), np.int64), np.empty(len(different))
+            chosen[where] = np.arange(len(ids))
+            for a in range(0, len(chosen), SCORED):
+                part = chosen[a : a + SCORED]
+                logs[a : a + SCORED] = network.log_chances(around[part], ids[part])
             owner, total = np.repeat(np.arange(len(texts)), sizes), np.zeros(len(texts))
-            for a in range(0, len(ids), BATCH):
-                part = slice(a, a + BATCH)
-                total += np.bincount(owner[part], network.log_chances(around[part], ids[part]), len(total))
-            others = [[w for w in words if w not in known] for words in texts]
-            total += [sum(log_shares[w] for w in words if w in log_shares) for words in others]
-            rare = [Counter([w for w in words if w not in log_shares]) for words in others]
-            words = pa.array(chain.from_iterable(rare), pa.binary())
-            times = pa.array(chain.from_iterable(r.values() for r in rare), pa.int32())
-            ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([words, times], ["word", "times"]))
+            total += np.bincount(owner, logs[where], len(total))
+            other = ids == len(known)
+            words, owner = texts.flatten().filter(pa.array(other)), owner[other]
+            places = places_in(listed, words)
+            total += np.bincount(owner, shares[places], len(total))
+            left = places == len(listed)
+            rare = pa.table([owner[left], words.filter(pa.array(left))], ["text", "word"])
+            rare = rare.group_by(["text", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("text").combine_chunks()
+            ends = np.searchsorted(rare["text"].to_numpy(), np.arange(len(texts) + 1)).astype(np.int32)
+            pairs = pa.table([rare["word"], rare["count_all"].cast(pa.int32())], ["word", "times"]).to_struct_array().combine_chunks()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(total), rare], ["doc_id", "words", "known", "rare"]
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(total), pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                ["doc_id", "words", "known", "rare"],
             )
 
     return score

@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortkit.llm import masked_lm
@@ -122,3 +124,23 @@ def test_neighbours_get_the_sum_over_their_positions():
     sums = masked_lm.summed_by_id(rows, around, 7).reshape(3, 4, 7)
     for row, place, word in np.ndindex(sums.shape):
         assert sums[row, place, word] == pytest.approx(rows[row][around[:, place] == word].sum(), abs=1e-5)
+
+
+def test_words_of_a_whole_column_equal_splitting_each_text():
+    texts = ["".join(f"A{chr(i)}b" for i in range(128)), " Ä É x  Y\n", "\x1c", "\t \x0b", "", None, "z"]
+    found = masked_lm.words_of(pa.array(texts, pa.string())).to_pylist()
+    assert [words or [] for words in found] == [(t or "").encode().lower().split() for t in texts]
+
+
+def test_counts_do_not_depend_on_how_many_words_a_task_holds(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(9))) for _ in range(300)]
+    monkeypatch.setattr(masked_lm, "COUNTED_WORDS", 20)
+    df, setting = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10")
+    try:
+        found = word_counts(df).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {bytes(r.word).decode(): r.n for r in found} == Counter(w for t in texts for w in t.split())
